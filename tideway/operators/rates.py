@@ -46,31 +46,48 @@ SPREAD_BUCKETS = 4096
 MAX_CURRENCIES = 100_000
 
 
-def _field(order_col: str, name: str):
-    pos = F.array_position(F.col(order_col), name).cast("int")
-    return F.when(pos > 0, F.element_at(F.col("point"), pos))
+FIELDS = (
+    ("rate_id", FIELD_RATE_ID),
+    ("valid_from_ms", FIELD_FROM),
+    ("valid_till_ms", FIELD_TILL),
+    ("rate_text", FIELD_RATE),
+    ("rate_mantissa_e10", FIELD_MANTISSA),
+)
+WHITESPACE = " \t\n\r\f"
 
 
 def decode_points(points: DataFrame, feeds: DataFrame) -> DataFrame:
     """Typed rows of every rate tuple, located by its own feed's declared field order.
 
     Columns: currency, feed_id, ordinal, rate_id, valid_from_ms, valid_till_ms, rate,
-    rate_mantissa_e10. A tuple whose feed is missing or whose numeric field does not
-    parse fails the job.
+    rate_mantissa_e10. Field positions are resolved once per feed (a handful of rows,
+    joined by broadcast), so each tuple only indexes its array. A tuple whose feed is
+    missing or whose numeric field does not parse fails the job.
     """
-    orders = feeds.select("feed_id", F.col("meta.tuple.fieldOrder").alias("_order"), F.lit(True).alias("_feed"))
-    joined = points.join(orders, "feed_id", "left")
-    rate_text = F.btrim(F.regexp_replace(_field("_order", FIELD_RATE), r"^\s+|\s+$", ""), F.lit('"'))
+    order = F.col("meta.tuple.fieldOrder")
+    positions = feeds.select(
+        "feed_id",
+        F.lit(True).alias("_feed"),
+        *[F.array_position(order, field).cast("int").alias(f"_p_{name}") for name, field in FIELDS],
+    )
+    joined = points.join(F.broadcast(positions), "feed_id", "left")
+
+    def field(name: str):
+        pos = F.col(f"_p_{name}")
+        return F.when(pos > 0, F.element_at(F.col("point"), pos))
+
+    rate_text = F.btrim(F.btrim(field("rate_text"), F.lit(WHITESPACE)), F.lit('"'))
+    rate = rate_text.try_cast("double")
     decoded = joined.select(
         "currency",
         "feed_id",
         "ordinal",
         "_feed",
-        _field("_order", FIELD_RATE_ID).try_cast("bigint").alias("rate_id"),
-        _field("_order", FIELD_FROM).try_cast("bigint").alias("valid_from_ms"),
-        _field("_order", FIELD_TILL).try_cast("bigint").alias("valid_till_ms"),
-        rate_text.try_cast("decimal(38,18)").cast("double").alias("rate"),
-        _field("_order", FIELD_MANTISSA).try_cast("bigint").alias("rate_mantissa_e10"),
+        field("rate_id").try_cast("bigint").alias("rate_id"),
+        field("valid_from_ms").try_cast("bigint").alias("valid_from_ms"),
+        field("valid_till_ms").try_cast("bigint").alias("valid_till_ms"),
+        F.when(~F.isnan(rate) & (F.abs(rate) != F.lit(float("inf"))), rate).alias("rate"),
+        field("rate_mantissa_e10").try_cast("bigint").alias("rate_mantissa_e10"),
     )
     bad = (
         F.col("_feed").isNull()

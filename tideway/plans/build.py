@@ -21,6 +21,7 @@ from tideway.operators import flows as flw
 from tideway.operators import graph as grf
 from tideway.operators import pricing as prc
 from tideway.operators import rates as rts
+from tideway.session import new_run_dir
 from tideway.sources.inputs import Inputs
 
 
@@ -29,13 +30,33 @@ class Build:
 
     ``strict`` makes unresolved priced transactions and unattached priced fees fail
     the reconciliation checks instead of being quarantined.
+
+    ``materialize`` names stages (for example ``"reasoned"`` or ``"edges"``) to write
+    once to the cluster-shared folder and read back. Queries that use a stage in
+    several branches then plan and run against the written table instead of
+    recomputing (and re-analysing) the whole chain in each branch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool = False, inputs: Inputs | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        strict: bool = False,
+        inputs: Inputs | None = None,
+        materialize: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.root = root
         self.strict = strict
         self.inputs = inputs or Inputs(spark, root)
+        self.materialize = set(materialize)
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.materialize:
+            return df
+        path = new_run_dir(self.spark, f"stage-{name}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- facts -------------------------------------------------------------------------
     @cached_property
@@ -98,7 +119,7 @@ class Build:
     # -- pricing -----------------------------------------------------------------------
     @cached_property
     def reasoned(self) -> DataFrame:
-        return prc.fx_reason(self.matched, self.feed_summary)
+        return self._stage("reasoned", prc.fx_reason(self.matched, self.feed_summary))
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -148,7 +169,7 @@ class Build:
 
     @cached_property
     def money_flow(self) -> DataFrame:
-        return flw.money_flow(self.resolved, self.priced_fees)
+        return self._stage("money_flow", flw.money_flow(self.resolved, self.priced_fees))
 
     # -- graph -------------------------------------------------------------------------
     @cached_property
@@ -157,8 +178,11 @@ class Build:
 
     @cached_property
     def nodes(self) -> DataFrame:
-        return grf.graph_nodes(self.entities, self.money_flow)
+        # Edges carry the same endpoints as the flows; when edges are written once,
+        # nodes read them instead of recomputing the flows.
+        flows = self.edges if "edges" in self.materialize else self.money_flow
+        return self._stage("nodes", grf.graph_nodes(self.entities, flows))
 
     @cached_property
     def edges(self) -> DataFrame:
-        return grf.graph_edges(self.money_flow, self.inputs.companies)
+        return self._stage("edges", grf.graph_edges(self.money_flow, self.inputs.companies))
