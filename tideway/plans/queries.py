@@ -24,6 +24,7 @@ from tideway.plans.build import Build
 from tideway.sources.conform import conform, consolidate
 
 DEFAULT_SLICE_MONTH = "2025-10"
+_DEFAULT = object()
 
 
 # Stages written once and read back by queries that use them in several branches.
@@ -168,14 +169,18 @@ def group_to_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- views -------------------------------------------------------------------------------
-def period_slice(spark: SparkSession, root: str, focal_group_id: str | None = None, month=DEFAULT_SLICE_MONTH,
+def period_slice(spark: SparkSession, root: str, focal_group_id: str | None = None, month=_DEFAULT,
                  year: int | None = None) -> DataFrame:
-    """One focal group's edges in a month (default 2025-10), a year, or all periods."""
+    """One focal group's edges in a month (default 2025-10), a year, or all periods (month=None).
+
+    The group defaults to the one with the largest volume. Giving both a month and a year
+    is an error.
+    """
     b = _b(spark, root, NETWORK)
     if focal_group_id is None:
         focal_group_id = _scalar(rk.top_focal_group(b.edges), "focal_group_id")
-    if year is not None and month == DEFAULT_SLICE_MONTH:
-        month = None
+    if month is _DEFAULT:
+        month = None if year is not None else DEFAULT_SLICE_MONTH
     e = vw.period_slice(b.edges, focal_group_id, month, year)
     return e.select("source_node_id", "target_node_id", "direction", "focal_group_id", "focal_company_id",
                     "counterpart_id", "month", "year", "gbp_volume", "txn_count", "gbp_fee_revenue")
