@@ -51,6 +51,10 @@ class Build:
         self.inputs = inputs or Inputs(spark, root)
         self.materialize = set(materialize)
 
+    def provide(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example a table just written) as the stage ``name`` from now on."""
+        self.__dict__[name] = df
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if name not in self.materialize:
             return df

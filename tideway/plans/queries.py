@@ -6,6 +6,8 @@ from the inputs through the stages of ``Build`` and leaves execution to Spark.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from tideway.operators import quality as qa
 from tideway.operators import ranking as rk
 from tideway.operators import views as vw
 from tideway.operators.facts import stacked_transactions
+from tideway.operators.pricing import AMOUNT_MISSING, FX_REASONS
+from tideway.plans import warehouse as wh
 from tideway.plans.build import Build
+from tideway.session import new_run_dir
 from tideway.sources.conform import conform, consolidate
 
 DEFAULT_SLICE_MONTH = "2025-10"
@@ -454,3 +459,119 @@ def consolidate_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Both transaction sheets stacked by column name into conformed rows, replays included."""
     i = _b(spark, root).inputs
     return consolidate(i.raw("deposits"), i.raw("withdrawals"))
+
+
+# -- reports -----------------------------------------------------------------------------
+def star_map_frames(spark: SparkSession, root: str, focal_group_id: str | None = None, month=None,
+                    year: int | None = None, n: int | None = vw.DEFAULT_TOP_N) -> tuple[DataFrame, DataFrame]:
+    """What a viewer draws for one focal group and period: (labelled arrows, nodes with tooltips).
+
+    The group defaults to the most connected one (its capped view shows most other groups).
+    """
+    b = _b(spark, root, NETWORK)
+    if focal_group_id is None:
+        focal_group_id = _scalar(rk.most_connected_group(vw.top_counterparts(vw.star_edges(b.edges), n)),
+                                 "focal_group_id")
+    edges = vw.sliced(b.edges, month, year).where(F.col("focal_group_id") == F.lit(focal_group_id))
+    kept = vw.top_counterparts(vw.star_edges(edges), n)
+    nodes = vw.star_nodes(kept, b.nodes, vw.company_breakdown(edges))
+    summary = vw.node_flow_summary(kept, nodes)
+    tips = lbl.node_labels(nodes, summary).select(F.col("item_id").alias("node_id"), F.col("text").alias("tooltip"))
+    node_rows = nodes.join(tips, "node_id", "left").join(
+        summary.select("node_id", "inflow_gbp", "outflow_gbp", "txn_count", "gbp_fee_revenue"), "node_id", "left")
+    ends = b.nodes.select("node_id", "name", "node_shape")
+    arrows = kept.select(
+        "source_node_id", "target_node_id", "direction", "counterpart_id", "gbp_volume", "txn_count", "gbp_fee_revenue",
+        lbl.edge_label("gbp_volume", "txn_count", "gbp_fee_revenue").alias("label"),
+    )
+    arrows = arrows.join(
+        ends.select(F.col("node_id").alias("source_node_id"), F.col("name").alias("source_name"),
+                    F.col("node_shape").alias("source_shape")), "source_node_id", "left",
+    ).join(
+        ends.select(F.col("node_id").alias("target_node_id"), F.col("name").alias("target_name"),
+                    F.col("node_shape").alias("target_shape")), "target_node_id", "left",
+    )
+    arrows = arrows.select("source_node_id", "target_node_id", "direction", "counterpart_id", "gbp_volume",
+                           "txn_count", "gbp_fee_revenue", "label", "source_name", "source_shape", "target_name",
+                           "target_shape")
+    return arrows, node_rows
+
+
+def star_map(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled arrows of the most connected group's capped star view (nodes: ``star_map_frames``)."""
+    return star_map_frames(spark, root)[0]
+
+
+def drill_report(spark: SparkSession, root: str, focal_group_id: str | None = None) -> DataFrame:
+    """The widest group's companies by month with their volume rank; fails unless the drill adds up."""
+    b = _b(spark, root, NETWORK)
+    if focal_group_id is None:
+        focal_group_id = _scalar(rk.widest_focal_group(b.edges), "focal_group_id")
+    g_edges = b.edges.where(F.col("focal_group_id") == F.lit(focal_group_id))
+    check = qa.drill_reconciliation(g_edges)
+    check = fail_when(check, ~F.col("ok"), F.concat(F.lit("drill does not reconcile for group "),
+                                                    F.col("focal_group_id")))
+    report = vw.drill_by_month(g_edges).withColumn("focal_group_id", F.lit(focal_group_id))
+    return report.join(check.select("focal_group_id"), "focal_group_id", "left_semi").drop("focal_group_id")
+
+
+def source_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One findings table over all raw inputs; every finding present, 0 when nothing is found."""
+    b = _b(spark, root)
+    i = b.inputs
+    facts_keys = prof.key_profile({
+        "deposits": ("transaction_id", i.deposits), "withdrawals": ("transaction_id", i.withdrawals),
+        "fees": ("fee_id", i.fees)})
+    parts = [facts_keys.agg(F.sum("surplus").alias("count")).select(F.lit("replay_rows").alias("finding"), "count")]
+    parts.append(key_overlap(spark, root).agg(F.count(F.lit(1)).alias("count")).select(
+        F.lit("ids_in_both_streams").alias("finding"), "count"))
+    parts.append(b.quarantined.groupBy(F.col("quarantine_reason").alias("finding")).agg(
+        F.count(F.lit(1)).alias("count")))
+    ref_kinds = {"company": "unknown_company_refs", "counterparty": "unknown_counterparty_refs",
+                 "group": "unknown_group_refs", "fee_link": "unattached_fee_links"}
+    kind_to_finding = F.create_map(*[x for k, v in ref_kinds.items() for x in (F.lit(k), F.lit(v))])
+    parts.append(qa.referential_integrity(b).groupBy(kind_to_finding[F.col("kind")].alias("finding")).agg(
+        F.sum("refs").alias("count")))
+    census = prof.attribute_shape_census(i.companies, i.corporate_groups)
+    parts.append(census.where("mixed").select("entity", "name").distinct().agg(F.count(F.lit(1)).alias("count"))
+                 .select(F.lit("mixed_attribute_names").alias("finding"), "count"))
+    audit = prof.rate_timeline_audit(b.rate_points, i.rate_feeds)
+    parts.append(audit.agg(F.count_if(~F.col("is_sorted")).alias("count")).select(
+        F.lit("unsorted_series").alias("finding"), "count"))
+    parts.append(audit.agg(F.count_if(F.col("gaps") > 0).alias("count")).select(
+        F.lit("series_with_gaps").alias("finding"), "count"))
+    parts.append(qa.declared_counts(i).agg(F.count_if(~F.col("matches")).alias("count")).select(
+        F.lit("declared_count_mismatches").alias("finding"), "count"))
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    found = found.groupBy("finding").agg(F.sum("count").alias("count"))
+    names = ["replay_rows", "ids_in_both_streams", *prc_reasons(), *ref_kinds.values(), "mixed_attribute_names",
+             "unsorted_series", "series_with_gaps", "declared_count_mismatches"]
+    every = spark.createDataFrame([(n,) for n in names], "finding string")
+    return every.join(found, "finding", "left").select(
+        "finding", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+
+
+def prc_reasons() -> list[str]:
+    return [*FX_REASONS, AMOUNT_MISSING]
+
+
+# -- warehouse ---------------------------------------------------------------------------
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the whole warehouse into a fresh folder under the shared folder; returns the edge table."""
+    return wh.build_warehouse(spark, root, new_run_dir(spark, "warehouse"))
+
+
+def month_partition_land(spark: SparkSession, root: str) -> DataFrame:
+    """Land both sheets' raw rows by stream and month of tx_date; returns rows per partition."""
+    i = _b(spark, root).inputs
+    return wh.land_months(stacked_transactions(i.deposits, i.withdrawals),
+                          os.path.join(new_run_dir(spark, "landing"), "raw", "transactions"))
+
+
+def month_repair(spark: SparkSession, root: str, month: str = "2025-11") -> DataFrame:
+    """Build a warehouse, then rebuild one month alone; returns that month's money-flow rows."""
+    out = new_run_dir(spark, "warehouse")
+    wh.build_warehouse(spark, root, out)
+    return wh.repair_month(spark, root, out, month)

@@ -96,6 +96,10 @@ class Inputs:
             self._frames[name] = self.spark.read.schema(schema_of(name)).parquet(input_path(self.root, name))
         return self._frames[name]
 
+    def seed(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (same columns) in place of the stored input ``name``."""
+        self._frames[name] = df.select(*[f.name for f in schema_of(name).fields])
+
     def raw(self, name: str) -> DataFrame:
         """The input as stored, with its own column order and types (for schema checks)."""
         return self.spark.read.parquet(input_path(self.root, name))
