@@ -96,7 +96,8 @@ def pre_landing_checks(spark: SparkSession, inputs: Inputs, out: str) -> None:
     _write(qa.declared_counts(inputs), f"{out}/checks/declared_counts")
 
 
-QUARANTINE_COLUMNS = ("stream", "fact_id", "txn_type", "link_id", "currency", "amount", "instant_ms", "month")
+QUARANTINE_COLUMNS = ("stream", "fact_id", "txn_type", "link_id", "currency", "amount", "instant_ms", "month",
+                      "direction", "dc_id", "counterparty_id")
 
 
 def _quarantine(b: Build) -> DataFrame:
@@ -109,13 +110,15 @@ def _quarantine(b: Build) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = False) -> DataFrame:
+def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = False,
+                    inputs: Inputs | None = None) -> DataFrame:
     """Build every layer from the inputs under ``root`` into ``out``; returns the published edges.
 
     ``strict`` fails the build when priced transactions cannot be resolved or priced fees
-    cannot be attached (instead of quarantining them).
+    cannot be attached (instead of quarantining them). ``inputs`` may replace the stored
+    inputs (for example a rate feed as it stood at an earlier time).
     """
-    inputs = Inputs(spark, root)
+    inputs = inputs or Inputs(spark, root)
     pre_landing_checks(spark, inputs, out)
 
     land_months(stacked_transactions(inputs.deposits, inputs.withdrawals), f"{out}/raw/transactions")
@@ -125,6 +128,9 @@ def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = Fal
     _write(conform(inputs.counterparties, "counterparties"), f"{out}/live/counterparties")
 
     landed = Inputs(spark, root)
+    for name in ("fees", "counterparties", "companies", "corporate_groups", "json_exports", "rate_feeds",
+                 "rate_points"):
+        landed.seed(name, inputs.table(name))
     landed.seed("deposits", dep)
     landed.seed("withdrawals", wd)
     b = Build(spark, root, strict=strict, inputs=landed)
@@ -181,3 +187,16 @@ def repair_month(spark: SparkSession, root: str, out: str, month) -> DataFrame:
     _write(b.edges, os.path.join(out, "curated", "edge"), ("month",), dynamic=True)
     flows = spark.read.parquet(os.path.join(out, "data_mart", "money_flow"))
     return flows.where(F.col("month") == F.lit(first)).select(*FLOW_COLUMNS)
+
+
+def refresh_months(spark: SparkSession, root: str, out: str, months: list) -> None:
+    """Recompute money flow and edges of ``months`` from the stored priced facts; overwrite those partitions."""
+    if not months:
+        return
+    priced = spark.read.parquet(f"{out}/shape/priced")
+    in_months = F.col("stream").isin("deposit", "withdrawal") & F.col("month").isin(months)
+    b = Build(spark, root)
+    b.provide("priced", priced.where(in_months | (F.col("stream") == "fee")))
+    flows = _write(b.money_flow, f"{out}/data_mart/money_flow", ("month",), dynamic=True)
+    b.provide("money_flow", flows.where(F.col("month").isin(months)))
+    _write(b.edges, f"{out}/curated/edge", ("month",), dynamic=True)
