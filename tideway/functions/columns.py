@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
@@ -68,3 +68,24 @@ def fail_when(df: DataFrame, condition: Column, message: Column | str) -> DataFr
 
 def zero_if_null(c: Column | str, zero=0) -> Column:
     return F.coalesce(col_or_name(c), F.lit(zero))
+
+
+def with_successor(df: DataFrame, partition: list[str], order: list[str], value: str, bucket: Column,
+                   out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the next row in ``order`` within ``partition`` (null on the last row).
+
+    ``bucket`` must never decrease along ``order``. Rows are ordered inside each
+    (partition, bucket) window, and only the last row of each bucket looks up the
+    first value of the next non-empty bucket (one small row per bucket), so a
+    partition key holding a large share of the rows is still spread over many tasks.
+    ``value`` must not be null.
+    """
+    d = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*partition, "_bucket").orderBy(*order)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = d.withColumn("_next", F.lead(value).over(inside)).withColumn("_bucket_first", F.first(value).over(whole))
+    inner = d.where(F.col("_next").isNotNull()).withColumn(out, F.col("_next"))
+    lasts = d.where(F.col("_next").isNull()).withColumn(
+        out, F.lead("_bucket_first").over(Window.partitionBy(*partition).orderBy("_bucket"))
+    )
+    return inner.unionByName(lasts).drop("_bucket", "_next", "_bucket_first")

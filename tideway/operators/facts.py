@@ -29,21 +29,24 @@ def keep_first_landed(df: DataFrame, keys: list[str], what: str) -> DataFrame:
 
     Replays are exact copies landed later, so any row among equal earliest
     landings may be kept; a differing row landing at that same instant fails
-    the job. One shuffle on the key (keys are near-unique, so no hot key) and
-    a sort inside each partition.
+    the job. Rows are compared through a 64-bit fingerprint of their values, so
+    the sort inside each key is on (landed_at, fingerprint) only. One shuffle on
+    the key (keys are near-unique, so no hot key) and one sort per partition.
     """
     rest = [c for c in df.columns if c not in keys and c != "landed_at"]
-    ordered = Window.partitionBy(*keys).orderBy(F.col("landed_at").asc_nulls_last(), *[F.col(c) for c in rest])
+    fingerprint = F.xxhash64(*[F.col(c) for c in rest]) if rest else F.lit(0)
+    df = df.withColumn("_fp", fingerprint)
+    ordered = Window.partitionBy(*keys).orderBy(F.col("landed_at").asc_nulls_last(), F.col("_fp"))
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = (
         df.withColumn("_row", F.row_number().over(ordered))
-        .withColumn("_distinct_rank", F.dense_rank().over(ordered))
         .withColumn("_first_landed", F.min("landed_at").over(whole))
+        .withColumn("_first_fp", F.first("_fp").over(whole))
     )
     ranked = ranked.withColumn(
         "_conflict",
         F.max(
-            ((F.col("landed_at") == F.col("_first_landed")) & (F.col("_distinct_rank") > 1)).cast("int")
+            ((F.col("landed_at") == F.col("_first_landed")) & (F.col("_fp") != F.col("_first_fp"))).cast("int")
         ).over(whole),
     )
     first = ranked.where(F.col("_row") == 1)
@@ -53,7 +56,7 @@ def keep_first_landed(df: DataFrame, keys: list[str], what: str) -> DataFrame:
         F.col("_conflict") == 1,
         F.concat(F.lit(f"differing {what} rows share the earliest landed_at for key "), key_text),
     )
-    return first.drop("_row", "_distinct_rank", "_first_landed", "_conflict")
+    return first.drop("_fp", "_row", "_first_landed", "_first_fp", "_conflict")
 
 
 def stacked_transactions(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:

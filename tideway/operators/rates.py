@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.columns import fail_when
+from tideway.functions.columns import fail_when, with_successor
 
 BASE_CURRENCY = "GBP"
 
@@ -145,43 +145,33 @@ def feed_summary(feeds: DataFrame) -> FeedSummary:
     return FeedSummary(row["f"], row["t"], tuple(row["k"]))
 
 
-def currency_plan(spark: SparkSession, decoded: DataFrame) -> DataFrame:
+def currency_plan(decoded: DataFrame, known_currencies: tuple[str, ...]) -> DataFrame:
     """Per currency with points: bucket widths and its last-starting point.
 
-    The result has one row per currency code, is checked against a bound and
-    returned as a local table, so joining it by broadcast is safe at any scale.
-    Bucket width is chosen so that a fine bucket holds about POINTS_PER_BUCKET
-    points of the currency on average.
+    Only codes that the feeds declare as series keys take part; their number is
+    checked on the driver (``feed_summary``), which bounds this table at one row per
+    declared code and makes broadcasting it safe at any data size. The bucket width
+    is chosen so that a fine bucket holds about POINTS_PER_BUCKET points of the
+    currency on average.
     """
     last = F.max(F.struct("valid_from_ms", "feed_id", "ordinal", "valid_till_ms", "rate_id", "rate"))
-    stats = decoded.groupBy("currency").agg(
+    stats = decoded.where(F.col("currency").isin(list(known_currencies))).groupBy("currency").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("valid_from_ms").alias("first_from"),
         last.alias("last"),
     )
-    rows = stats.limit(MAX_CURRENCIES + 1).collect()
-    if len(rows) > MAX_CURRENCIES:
-        raise ValueError(f"more than {MAX_CURRENCIES} currencies carry rate points")
-    out = []
-    for r in rows:
-        span = max(0, r["last"]["valid_from_ms"] - r["first_from"])
-        fine = max(MIN_BUCKET_MS, (POINTS_PER_BUCKET * span) // max(1, r["n"]))
-        out.append(
-            (
-                r["currency"],
-                int(fine),
-                int(fine * FINE_PER_COARSE),
-                r["last"]["valid_from_ms"],
-                r["last"]["valid_till_ms"],
-                r["last"]["rate_id"],
-                r["last"]["rate"],
-            )
-        )
-    schema = (
-        "currency string, bucket_ms bigint, coarse_ms bigint, last_from_ms bigint, "
-        "last_till_ms bigint, last_rate_id bigint, last_rate double"
+    fine = F.expr(
+        f"greatest({MIN_BUCKET_MS}, ({POINTS_PER_BUCKET} * greatest(last.valid_from_ms - first_from, 0)) div n)"
+    )
+    return stats.select(
+        "currency",
+        fine.cast("bigint").alias("bucket_ms"),
+        (fine * F.lit(FINE_PER_COARSE)).cast("bigint").alias("coarse_ms"),
+        F.col("last.valid_from_ms").alias("last_from_ms"),
+        F.col("last.valid_till_ms").alias("last_till_ms"),
+        F.col("last.rate_id").alias("last_rate_id"),
+        F.col("last.rate").alias("last_rate"),
     )
-    return spark.createDataFrame(out, schema)
 
 
 def governing_spans(decoded: DataFrame, plan: DataFrame) -> DataFrame:
@@ -197,19 +187,9 @@ def governing_spans(decoded: DataFrame, plan: DataFrame) -> DataFrame:
     Columns: currency, bucket, valid_from_ms, effective_till_ms, rate_id, valid_till_ms, rate.
     """
     p = decoded.join(F.broadcast(plan.select("currency", "bucket_ms", "coarse_ms")), "currency")
-    p = p.withColumn("coarse", F.expr("valid_from_ms div coarse_ms"))
-    in_bucket = Window.partitionBy("currency", "coarse").orderBy("valid_from_ms", "feed_id", "ordinal")
-    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    p = p.withColumn("_next", F.lead("valid_from_ms").over(in_bucket)).withColumn(
-        "_bucket_first", F.min("valid_from_ms").over(whole_bucket)
-    )
-    # Inside a coarse bucket the successor is the next row; the last row of each bucket
-    # (one per bucket, so a small set) takes the first start of the next non-empty bucket.
-    inner = p.where(F.col("_next").isNotNull()).withColumn("next_start", F.col("_next"))
-    lasts = p.where(F.col("_next").isNull()).withColumn(
-        "next_start", F.lead("_bucket_first").over(Window.partitionBy("currency").orderBy("coarse"))
-    )
-    spans = inner.unionByName(lasts).where(F.col("next_start").isNotNull()).select(
+    p = with_successor(p, ["currency"], ["valid_from_ms", "feed_id", "ordinal"], "valid_from_ms",
+                       F.expr("valid_from_ms div coarse_ms"), "next_start")
+    spans = p.where(F.col("next_start").isNotNull()).select(
         "currency",
         "bucket_ms",
         "valid_from_ms",

@@ -2,10 +2,10 @@
 
 ``Build`` wires the stage functions of ``tideway.operators`` together. Every
 attribute is a lazy DataFrame (built once per ``Build``), so a query touches
-only the stages it needs and Spark plans each query as a whole. Two small
-summaries of the rate feeds are gathered on the driver when first needed: the
-coverage window with the known currencies, and a one-row-per-currency bucket
-plan for the as-of match.
+only the stages it needs and Spark plans each query as a whole. One small
+summary of the feed headers is gathered on the driver when first needed: the
+coverage window and the declared currencies, whose count bounds the broadcast
+per-currency plan of the as-of match.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ class Build:
 
     @cached_property
     def currency_plan(self) -> DataFrame:
-        return rts.currency_plan(self.spark, self.rate_points)
+        return rts.currency_plan(self.rate_points, self.feed_summary.known_currencies)
 
     @cached_property
     def rate_spans(self) -> DataFrame:

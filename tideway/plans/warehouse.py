@@ -149,7 +149,10 @@ def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = Fal
 
     _write(ent.checked_entity_dimension(b.entities, inputs.corporate_groups, inputs.companies,
                                         inputs.counterparties), f"{out}/data_mart/entity")
-    b.provide("money_flow", _write(b.money_flow, f"{out}/data_mart/money_flow", ("month",)))
+    flows = _write(b.money_flow, f"{out}/data_mart/money_flow", ("month",))
+    b.provide("money_flow", flows)
+    grain = flows.groupBy("focal_group_id", "focal_company_id", "counterpart_id", "direction", "month").count()
+    _require(grain.where("count > 1").limit(5).collect(), lambda r: False, "money-flow grain")
 
     report = _write(qa.row_conservation(b), f"{out}/report/stage_report")
     _require(report.collect(), lambda r: r["conserved"], "row_conservation")
