@@ -16,9 +16,9 @@ currency holding a large share of the facts does not become one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.columns import fail_when, with_successor
@@ -42,8 +42,11 @@ MIN_BUCKET_MS = 1_000
 # Facts that cannot match are spread over this many negative buckets.
 SPREAD_BUCKETS = 4096
 
-# A per-currency summary is broadcast; it has one row per currency code.
-MAX_CURRENCIES = 100_000
+# Per-currency tables are broadcast and widths are a literal map: both are bounded by the
+# declared currency codes, and the feed headers by the number of feed files.
+MAX_CURRENCIES = 10_000
+MAX_FEEDS = 100_000
+DEFAULT_BUCKET_MS = 3_600_000
 
 
 FIELDS = (
@@ -123,75 +126,95 @@ def rate_dimension(decoded: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeedSummary:
-    """What the feed headers vouch for: coverage window and the currencies with a series."""
+    """What the feed headers vouch for: coverage window, declared currencies, bucket widths.
+
+    ``bucket_ms`` gives each declared currency a time-bucket width for the as-of match,
+    sized from the feed's declared row count and coverage so that a bucket holds about
+    POINTS_PER_BUCKET points. Declared counts only steer performance, never results.
+    """
 
     coverage_from: int | None
     coverage_till: int | None
     known_currencies: tuple[str, ...]
+    bucket_ms: dict[str, int] = field(default_factory=dict)
+
+    def width(self, currency: Column) -> Column:
+        """Bucket width of a currency column (a literal map of the declared codes)."""
+        if not self.bucket_ms:
+            return F.lit(None).cast("bigint")
+        pairs = [x for k, v in sorted(self.bucket_ms.items()) for x in (F.lit(k), F.lit(v).cast("bigint"))]
+        return F.element_at(F.create_map(*pairs), currency)
 
 
 def feed_summary(feeds: DataFrame) -> FeedSummary:
     """Coverage = [smallest fromEpochMs, largest tillEpochMs); known = every series key.
 
-    One small aggregate over the feed headers (one row per feed file).
+    Reads the feed headers (one small row per feed file, checked against a bound).
     """
-    row = feeds.agg(
-        F.min("meta.coverage.fromEpochMs").alias("f"),
-        F.max("meta.coverage.tillEpochMs").alias("t"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("series_keys", F.array()))))).alias("k"),
-    ).first()
-    if len(row["k"]) > MAX_CURRENCIES:
-        raise ValueError(f"rate feeds declare {len(row['k'])} series, above the bound of {MAX_CURRENCIES}")
-    return FeedSummary(row["f"], row["t"], tuple(row["k"]))
-
-
-def currency_plan(decoded: DataFrame, known_currencies: tuple[str, ...]) -> DataFrame:
-    """Per currency with points: bucket widths and its last-starting point.
-
-    Only codes that the feeds declare as series keys take part; their number is
-    checked on the driver (``feed_summary``), which bounds this table at one row per
-    declared code and makes broadcasting it safe at any data size. The bucket width
-    is chosen so that a fine bucket holds about POINTS_PER_BUCKET points of the
-    currency on average.
+    rows = feeds.select(
+        F.col("meta.coverage.fromEpochMs").alias("f"),
+        F.col("meta.coverage.tillEpochMs").alias("t"),
+        F.col("meta.rowCount").alias("n"),
+        F.coalesce("series_keys", F.array()).alias("k"),
+    ).limit(MAX_FEEDS + 1).collect()
+    if len(rows) > MAX_FEEDS:
+        raise ValueError(f"more than {MAX_FEEDS} rate feeds")
+    known = sorted({k for r in rows for k in r["k"] if k is not None})
+    if len(known) > MAX_CURRENCIES:
+        raise ValueError(f"rate feeds declare {len(known)} series, above the bound of {MAX_CURRENCIES}")
+    froms = [r["f"] for r in rows if r["f"] is not None]
+    tills = [r["t"] for r in rows if r["t"] is not None]
+    widths: dict[str, int] = {}
+    for r in rows:
+        codes = [k for k in r["k"] if k is not None]
+        if not codes:
+            continue
+        span = max(0, (r["t"] or 0) - (r["f"] or 0))
+        per_currency = max(1, (r["n"] or 0) // len(codes))
+        width = max(MIN_BUCKET_MS, POINTS_PER_BUCKET * span // per_currency) if span else DEFAULT_BUCKET_MS
+        for code in codes:
+            widths[code] = min(width, widths.get(code, width))
+    return FeedSummary(min(froms) if froms else None, max(tills) if tills else None, tuple(known), widths)
+
+
+def rate_successors(decoded: DataFrame, summary: FeedSummary) -> DataFrame:
+    """Points of declared currencies with ``next_start``: the start of the next point of the
+    currency in (start, feed_id, ordinal) order, null for the last-starting point.
+
+    The successor is found per coarse time bucket (``with_successor``), so no task holds
+    a whole currency.
     """
-    last = F.max(F.struct("valid_from_ms", "feed_id", "ordinal", "valid_till_ms", "rate_id", "rate"))
-    stats = decoded.where(F.col("currency").isin(list(known_currencies))).groupBy("currency").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("valid_from_ms").alias("first_from"),
-        last.alias("last"),
-    )
-    fine = F.expr(
-        f"greatest({MIN_BUCKET_MS}, ({POINTS_PER_BUCKET} * greatest(last.valid_from_ms - first_from, 0)) div n)"
-    )
-    return stats.select(
+    known = decoded.where(F.col("currency").isin(list(summary.known_currencies)))
+    coarse = summary.width(F.col("currency")) * F.lit(FINE_PER_COARSE).cast("bigint")
+    return with_successor(known, ["currency"], ["valid_from_ms", "feed_id", "ordinal"], "valid_from_ms",
+                          F.floor(F.col("valid_from_ms") / coarse), "next_start")
+
+
+def last_points(successors: DataFrame) -> DataFrame:
+    """Each currency's last-starting point (one row per declared currency with points)."""
+    return successors.where(F.col("next_start").isNull()).select(
         "currency",
-        fine.cast("bigint").alias("bucket_ms"),
-        (fine * F.lit(FINE_PER_COARSE)).cast("bigint").alias("coarse_ms"),
-        F.col("last.valid_from_ms").alias("last_from_ms"),
-        F.col("last.valid_till_ms").alias("last_till_ms"),
-        F.col("last.rate_id").alias("last_rate_id"),
-        F.col("last.rate").alias("last_rate"),
+        F.col("valid_from_ms").alias("last_from_ms"),
+        F.col("valid_till_ms").alias("last_till_ms"),
+        F.col("rate_id").alias("last_rate_id"),
+        F.col("rate").alias("last_rate"),
     )
 
 
-def governing_spans(decoded: DataFrame, plan: DataFrame) -> DataFrame:
+def governing_spans(successors: DataFrame, summary: FeedSummary) -> DataFrame:
     """Each point's effective span [valid_from_ms, effective_till_ms), exploded to fine buckets.
 
-    ``effective_till = least(valid_till, next start)`` in (start, feed_id, ordinal)
-    order. The last-starting point of each currency is left out (it is matched
-    through ``plan``), so every span here ends at or before that point's start and
-    the explosion is bounded by the span of starts. The successor start is found
-    per coarse time bucket; only the last point of each bucket looks across to
-    the next non-empty bucket, so no task holds a whole currency.
+    ``effective_till = least(valid_till, next start)``. The last-starting point of each
+    currency is left out (it is matched through ``last_points``), so every span here
+    ends at or before that point's start and the explosion is bounded by the span of
+    starts.
 
     Columns: currency, bucket, valid_from_ms, effective_till_ms, rate_id, valid_till_ms, rate.
     """
-    p = decoded.join(F.broadcast(plan.select("currency", "bucket_ms", "coarse_ms")), "currency")
-    p = with_successor(p, ["currency"], ["valid_from_ms", "feed_id", "ordinal"], "valid_from_ms",
-                       F.expr("valid_from_ms div coarse_ms"), "next_start")
-    spans = p.where(F.col("next_start").isNotNull()).select(
+    width = summary.width(F.col("currency"))
+    spans = successors.where(F.col("next_start").isNotNull()).select(
         "currency",
-        "bucket_ms",
+        width.alias("bucket_ms"),
         "valid_from_ms",
         F.least(F.col("valid_till_ms"), F.col("next_start")).alias("effective_till_ms"),
         "rate_id",
@@ -218,7 +241,8 @@ def governing_spans(decoded: DataFrame, plan: DataFrame) -> DataFrame:
 def asof_match(
     facts: DataFrame,
     spans: DataFrame,
-    plan: DataFrame,
+    lasts: DataFrame,
+    summary: FeedSummary,
     currency_col: str = "currency",
     instant_col: str = "instant_ms",
     identity_cols: tuple[str, ...] = ("stream", "fact_id"),
@@ -226,18 +250,18 @@ def asof_match(
     """Left-join each fact to the one rate point governing its instant (null if none matches).
 
     Adds match_rate_id, match_from_ms, match_till_ms, match_rate. Exactly one output row
-    per input row. Facts get their currency's bucket width and last point from the
-    broadcast per-currency plan, then join the fine-bucket spans on (currency, bucket);
+    per input row. Facts get their currency's bucket width from the feed summary and its
+    last point from ``lasts`` (one row per declared currency, so broadcast is bounded),
+    then join the fine-bucket spans on (currency, bucket);
     that join is left to the optimizer (broadcast when the spans are small, otherwise
     a shuffle on a time-bucketed key that spreads a hot currency over many tasks).
     Facts that cannot match (base currency, unknown or null currency, null instant)
     get a negative bucket spread by a hash of their identity, so they do not all
     land in one shuffle partition.
     """
-    pl = plan.select(
-        F.col("currency").alias("_pc"), "bucket_ms", "last_from_ms", "last_till_ms", "last_rate_id", "last_rate"
-    )
+    pl = lasts.select(F.col("currency").alias("_pc"), "last_from_ms", "last_till_ms", "last_rate_id", "last_rate")
     f = facts.join(F.broadcast(pl), F.col(currency_col) == F.col("_pc"), "left")
+    f = f.withColumn("bucket_ms", summary.width(F.col(currency_col)))
     spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in identity_cols]), F.lit(SPREAD_BUCKETS))
     f = f.withColumn("_bucket", F.coalesce(F.expr(f"{instant_col} div bucket_ms"), spread))
     s = spans.select(

@@ -4,8 +4,8 @@
 attribute is a lazy DataFrame (built once per ``Build``), so a query touches
 only the stages it needs and Spark plans each query as a whole. One small
 summary of the feed headers is gathered on the driver when first needed: the
-coverage window and the declared currencies, whose count bounds the broadcast
-per-currency plan of the as-of match.
+coverage window, the declared currencies (whose count bounds the broadcast
+per-currency table of the as-of match) and per-currency bucket widths.
 """
 
 from __future__ import annotations
@@ -89,12 +89,16 @@ class Build:
         return rts.feed_summary(self.inputs.rate_feeds)
 
     @cached_property
-    def currency_plan(self) -> DataFrame:
-        return rts.currency_plan(self.rate_points, self.feed_summary.known_currencies)
+    def rate_successors(self) -> DataFrame:
+        return rts.rate_successors(self.rate_points, self.feed_summary)
+
+    @cached_property
+    def last_points(self) -> DataFrame:
+        return rts.last_points(self.rate_successors)
 
     @cached_property
     def rate_spans(self) -> DataFrame:
-        return rts.governing_spans(self.rate_points, self.currency_plan)
+        return rts.governing_spans(self.rate_successors, self.feed_summary)
 
     def match(self, facts: DataFrame) -> DataFrame:
         """As-of match for any fact frame (stream, fact_id, currency, instant_ms, ...).
@@ -106,7 +110,7 @@ class Build:
         ok = prc.matchable(F.col("currency"), F.col("instant_ms"))
         to_match = facts.where(ok)
         others = facts.where(~ok | ok.isNull())
-        matched = rts.asof_match(to_match, self.rate_spans, self.currency_plan)
+        matched = rts.asof_match(to_match, self.rate_spans, self.last_points, self.feed_summary)
         passed = others.select(
             "*",
             F.lit(None).cast("bigint").alias("match_rate_id"),
