@@ -45,3 +45,12 @@ def test_transaction_instant_is_day_plus_time(spark, text, ms):
 def test_fee_instant_is_its_own_timestamp(spark):
     root = write_inputs(spark, {"fees": [fee("F1", "T1", "Deposit", MIDNIGHT_MS + 1234, "GBP", 1.0)]})
     assert Build(spark, root).facts.collect()[0]["instant_ms"] == MIDNIGHT_MS + 1234
+
+
+def test_difference_in_any_column_counts(spark):
+    root = write_inputs(spark, {"deposits": [
+        txn("T1", 1, "CP1", DAY, "00:00:01", "GBP", 5.0, scheme="SEPA"),
+        txn("T1", 1, "CP1", DAY, "00:00:01", "GBP", 5.0, scheme="ACH"),
+    ]})
+    with pytest.raises(PySparkException, match="differing transaction rows"):
+        Build(spark, root).money_flow.collect()

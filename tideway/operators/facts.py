@@ -24,18 +24,20 @@ TXN_TYPE_OF_STREAM = {s: t for s, _, t, _, _ in TRANSACTION_STREAMS}
 STREAM_OF_TXN_TYPE = {t: s for s, _, t, _, _ in TRANSACTION_STREAMS}
 
 
-def keep_first_landed(df: DataFrame, keys: list[str], what: str) -> DataFrame:
-    """One row per key: the earliest landed row.
+def keep_first_landed(df: DataFrame, keys: list[str], what: str, keep: list[str] | None = None) -> DataFrame:
+    """One row per key: the earliest landed row, with columns ``keys``, ``keep`` and landed_at.
 
     Replays are exact copies landed later, so any row among equal earliest
-    landings may be kept; a differing row landing at that same instant fails
-    the job. Rows are compared through a 64-bit fingerprint of their values, so
-    the sort inside each key is on (landed_at, fingerprint) only. One shuffle on
-    the key (keys are near-unique, so no hot key) and one sort per partition.
+    landings may be kept; a row differing in any column of ``df`` and landing at
+    that same instant fails the job. Rows are compared through a 64-bit
+    fingerprint of all their values, taken before the shuffle, so only the kept
+    columns travel and the sort inside each key is on (landed_at, fingerprint).
+    One shuffle on the key (keys are near-unique, so no hot key).
     """
     rest = [c for c in df.columns if c not in keys and c != "landed_at"]
     fingerprint = F.xxhash64(*[F.col(c) for c in rest]) if rest else F.lit(0)
-    df = df.withColumn("_fp", fingerprint)
+    kept = rest if keep is None else [c for c in keep if c not in keys and c != "landed_at"]
+    df = df.select(*keys, "landed_at", *kept, fingerprint.alias("_fp"))
     ordered = Window.partitionBy(*keys).orderBy(F.col("landed_at").asc_nulls_last(), F.col("_fp"))
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = (
@@ -80,20 +82,11 @@ def transactions(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     Columns: stream, txn_type, direction, transaction_id, dc_id, counterparty_id, tx_date (date),
     tx_time, tx_currency, tx_value_ccy, month, instant_ms, landed_at.
     """
-    stacked = stacked_transactions(deposits, withdrawals).select(
-        "stream",
-        "txn_type",
-        "direction",
-        "transaction_id",
-        F.col("deal_id_dc_id").alias("dc_id"),
-        F.col("counterparty").alias("counterparty_id"),
-        "tx_date",
-        "tx_time",
-        "tx_currency",
-        "tx_value_ccy",
-        "landed_at",
-    )
-    first = keep_first_landed(stacked, ["stream", "transaction_id"], "transaction")
+    stacked = stacked_transactions(deposits, withdrawals)
+    needed = ["txn_type", "direction", "deal_id_dc_id", "counterparty", "tx_date", "tx_time", "tx_currency",
+              "tx_value_ccy"]
+    first = keep_first_landed(stacked, ["stream", "transaction_id"], "transaction", keep=needed)
+    first = first.withColumnRenamed("deal_id_dc_id", "dc_id").withColumnRenamed("counterparty", "counterparty_id")
     return first.select(
         "stream",
         "txn_type",
