@@ -38,9 +38,10 @@ def schema_contract(spark: SparkSession, inputs: Inputs) -> DataFrame:
         schema = inputs.raw(name).schema
         actual[name] = schema.names
         expected = expected_columns(name)
-        missing = sorted(set(expected) - set(schema.names))
+        missing = set(expected) - set(schema.names)
         if name == "rate_feeds" and "meta" in schema.names:
-            missing += sorted(f"meta.{p}" for p in RATE_FEED_ENVELOPE if not _has_path(schema["meta"].dataType, p))
+            missing |= {f"meta.{p}" for p in RATE_FEED_ENVELOPE if not _has_path(schema["meta"].dataType, p)}
+        missing = sorted(missing)
         extra = sorted(set(schema.names) - set(expected))
         rows.append((name, missing, extra, not missing, None))
     dep, wd = actual["deposits"], actual["withdrawals"]

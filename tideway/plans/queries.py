@@ -451,8 +451,12 @@ def attribute_widen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_columns(spark: SparkSession, root: str) -> DataFrame:
-    """The fee sheet projected by name onto its expected columns."""
-    return conform(_b(spark, root).inputs.raw("fees"), "fees")
+    """The fee sheet projected by name onto its expected columns; the counterparty sheet is
+    conformed the same way and written to a fresh folder under the shared folder."""
+    i = _b(spark, root).inputs
+    conform(i.raw("counterparties"), "counterparties").write.mode("overwrite").parquet(
+        os.path.join(new_run_dir(spark, "conformed"), "counterparties"))
+    return conform(i.raw("fees"), "fees")
 
 
 def consolidate_by_name(spark: SparkSession, root: str) -> DataFrame:
