@@ -110,9 +110,14 @@ def test_odd_tables_fail_on_conflicting_replay(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    assert q.directed_transactions(spark, odd).count() > 0
+    # The odd tables hold a deposit and a fee whose copies differ (operator entity, amount)
+    # yet land at the same instant: any job over those facts must refuse them.
+    with pytest.raises(PySparkException, match="differing transaction rows"):
+        q.directed_transactions(spark, odd).collect()
     with pytest.raises(PySparkException, match="differing fee rows"):
-        q.money_flow(spark, odd).collect()
+        q.fee_linkage(spark, odd).collect()
+    assert q.unique_keys(spark, odd).where("distinct_rows > 1").count() >= 2
+    assert q.column_profile(spark, odd).count() > 0
 
 
 def test_views_reject_two_periods():
