@@ -4,9 +4,10 @@ Arrivals are rows of the three sheets tagged with their stream ('deposit',
 'withdrawal', 'fee'), read as a file stream in landing order. Each micro-batch
 is handled in ``foreachBatch``:
 
-1. keep the earliest landing per identity within the batch (replays that land
-   together), then anti-join against identities already stored, so a replay that
-   lands after the state expired, or after a restart, is still ignored;
+1. drop replays within a watermark by the stream's de-duplication state (arrivals
+   come in landing order, so the first copy seen is the earliest landed), keep the
+   earliest landing per identity within the batch, then anti-join against identities
+   already stored, so a replay that lands after the state expired is still ignored;
 2. append the new rows to the stored facts (transactions by stream and month);
 3. for the money-flow job, price only the new facts, append them to the priced
    and quarantine tables, and recompute every touched month from the stored
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tideway.functions.columns import naive_epoch_ms
 from tideway.operators import facts as fct
 from tideway.operators import pricing as prc
 from tideway.plans.build import Build
@@ -57,14 +59,33 @@ def arrivals(deposits: DataFrame, withdrawals: DataFrame, fees: DataFrame) -> Da
     return tagged(deposits, "deposit").unionByName(tagged(withdrawals, "withdrawal")).unionByName(tagged(fees, "fee"))
 
 
-def read_arrivals(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The arrival files under ``source`` as a stream, a few files per micro-batch, oldest first."""
-    return (
+REPLAY_WATERMARK = "7 days"
+
+
+def read_arrivals(spark: SparkSession, source: str, files_per_batch: int = 1,
+                  watermark: str = REPLAY_WATERMARK) -> DataFrame:
+    """The arrival files under ``source`` as a stream, a few files per micro-batch, oldest first.
+
+    Replays landing within ``watermark`` of their original are dropped by the stream's
+    own de-duplication state (kept no longer than the watermark); later replays are
+    caught by the anti-join against stored identities in each batch.
+    """
+    arrivals_stream = (
         spark.readStream.schema(arrival_schema())
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .parquet(source)
     )
+    identity = F.coalesce(F.col("transaction_id"), F.col("fee_id"))
+    # The landing time is naive and means UTC; the watermark needs it as an instant.
+    event_time = F.timestamp_millis(naive_epoch_ms("landed_at"))
+    return (
+        arrivals_stream.withColumn("_identity", identity)
+        .withColumn("_landed", event_time)
+        .withWatermark("_landed", watermark)
+        .dropDuplicatesWithinWatermark(["stream", "_identity"])
+        .drop("_identity", "_landed")
+    )
 
 
 def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
