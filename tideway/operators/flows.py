@@ -162,3 +162,17 @@ def provenance_tags(entities: DataFrame, flows: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct("source")).alias("source"),
     )
     return e.unionByName(f)
+
+
+def fee_month_shift(resolved_txns: DataFrame, priced_fees: DataFrame) -> DataFrame:
+    """Attached priced fees by the month they report in (their transaction's) and their own month.
+
+    Columns: txn_month, fee_month (UTC month of the fee's own instant), fees, fee_gbp. Rows off
+    the diagonal are fees that move to another month in the money-flow fact.
+    """
+    keys = resolved_txns.select(F.col("txn_type").alias("_tt"), F.col("fact_id").alias("_tid"),
+                                F.col("month").alias("txn_month"))
+    attached = priced_fees.join(keys, (F.col("txn_type") == F.col("_tt")) & (F.col("link_id") == F.col("_tid")))
+    own_day = F.date_from_unix_date(F.floor(F.col("instant_ms") / F.lit(86_400_000)).cast("int"))
+    return attached.groupBy("txn_month", F.trunc(own_day, "month").alias("fee_month")).agg(
+        F.count(F.lit(1)).alias("fees"), F.sum("gbp_amount").alias("fee_gbp"))

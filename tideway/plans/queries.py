@@ -579,3 +579,9 @@ def month_repair(spark: SparkSession, root: str, month: str = "2025-11") -> Data
     out = new_run_dir(spark, "warehouse")
     wh.build_warehouse(spark, root, out)
     return wh.repair_month(spark, root, out, month)
+
+
+def fee_month_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Attached fees by reporting month (their transaction's) against their own month."""
+    b = _b(spark, root)
+    return flw.fee_month_shift(b.resolved, b.priced_fees)

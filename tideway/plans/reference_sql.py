@@ -575,3 +575,11 @@ SELECT 'fee_link', f.link_id, count(*) FROM fee f
 WHERE NOT EXISTS (SELECT 1 FROM txn t WHERE t.txn_type = f.fee_type AND t.transaction_id = f.link_id)
 GROUP BY f.link_id
 """
+
+FEE_MONTH_SHIFT = WAREHOUSE_CHAIN + """
+SELECT r.month AS txn_month, CAST(date_trunc('month', make_timestamp(p.instant_ms * 1000)) AS DATE) AS fee_month,
+       count(*) AS fees, sum(p.gbp_amount) AS fee_gbp
+FROM priced p JOIN resolved r ON p.txn_type = r.txn_type AND p.link_id = r.fact_id
+WHERE p.stream = 'fee'
+GROUP BY ALL
+"""
