@@ -63,8 +63,9 @@ def decode_points(points: DataFrame, feeds: DataFrame) -> DataFrame:
     """Typed rows of every rate tuple, located by its own feed's declared field order.
 
     Columns: currency, feed_id, ordinal, rate_id, valid_from_ms, valid_till_ms, rate,
-    rate_mantissa_e10. Field positions are resolved once per feed (a handful of rows,
-    joined by broadcast), so each tuple only indexes its array. A tuple whose feed is
+    rate_mantissa_e10. Field positions are resolved once per feed (one row per feed file;
+    the optimizer broadcasts it when its measured size allows), so each tuple only
+    indexes its array. A tuple whose feed is
     missing or whose numeric field does not parse fails the job.
     """
     order = F.col("meta.tuple.fieldOrder")
@@ -73,7 +74,7 @@ def decode_points(points: DataFrame, feeds: DataFrame) -> DataFrame:
         F.lit(True).alias("_feed"),
         *[F.array_position(order, field).cast("int").alias(f"_p_{name}") for name, field in FIELDS],
     )
-    joined = points.join(F.broadcast(positions), "feed_id", "left")
+    joined = points.join(positions, "feed_id", "left")
 
     def field(name: str):
         pos = F.col(f"_p_{name}")
