@@ -192,14 +192,26 @@ def repair_month(spark: SparkSession, root: str, out: str, month) -> DataFrame:
     return flows.where(F.col("month") == F.lit(first)).select(*FLOW_COLUMNS)
 
 
+def month_rows(priced: DataFrame, months: list) -> DataFrame:
+    """Priced transactions of ``months`` and the priced fees linked to them.
+
+    Fees carry no month of their own, so they are kept by a semi-join on their
+    transaction; only those fees enter the recomputation.
+    """
+    txns = priced.where(F.col("stream").isin("deposit", "withdrawal") & F.col("month").isin(months))
+    keys = txns.select(F.col("txn_type").alias("_tt"), F.col("fact_id").alias("_tid"))
+    fees = priced.where(F.col("stream") == "fee")
+    fees = fees.join(keys, (F.col("txn_type") == F.col("_tt")) & (F.col("link_id") == F.col("_tid")), "left_semi")
+    return txns.unionByName(fees)
+
+
 def refresh_months(spark: SparkSession, root: str, out: str, months: list) -> None:
     """Recompute money flow and edges of ``months`` from the stored priced facts; overwrite those partitions."""
     if not months:
         return
     priced = spark.read.parquet(f"{out}/shape/priced")
-    in_months = F.col("stream").isin("deposit", "withdrawal") & F.col("month").isin(months)
     b = Build(spark, root)
-    b.provide("priced", priced.where(in_months | (F.col("stream") == "fee")))
+    b.provide("priced", month_rows(priced, months))
     flows = _write(b.money_flow, f"{out}/data_mart/money_flow", ("month",), dynamic=True)
     b.provide("money_flow", flows.where(F.col("month").isin(months)))
     _write(b.edges, f"{out}/curated/edge", ("month",), dynamic=True)

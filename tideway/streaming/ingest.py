@@ -32,6 +32,7 @@ from tideway.functions.columns import naive_epoch_ms
 from tideway.operators import facts as fct
 from tideway.operators import pricing as prc
 from tideway.plans.build import Build
+from tideway.plans.warehouse import month_rows as _month_rows
 from tideway.sources.inputs import schema_of
 
 
@@ -155,8 +156,7 @@ def refresh_months(spark: SparkSession, root: str, warehouse: str, months: list)
     if not months:
         return
     priced = spark.read.parquet(os.path.join(warehouse, "priced"))
-    in_months = F.col("stream").isin("deposit", "withdrawal") & F.col("month").isin(months)
-    rows = priced.where(in_months | (F.col("stream") == "fee"))
+    rows = _month_rows(priced, months)
     b = Build(spark, root)
     b.provide("priced", rows)
     (b.money_flow.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
