@@ -181,6 +181,11 @@ def repair_month(spark: SparkSession, root: str, out: str, month) -> DataFrame:
     landed = Inputs(spark, root)
     landed.seed("deposits", dep.where(in_month))
     landed.seed("withdrawals", wd.where(in_month))
+    # Only fees of this month's transactions can change it: price just those.
+    keys = stacked.select(F.col("txn_type").alias("_tt"), F.col("transaction_id").alias("_tid")).distinct()
+    fees = inputs.fees.join(keys, (F.col("fee_type") == F.col("_tt")) & (F.col("link_id") == F.col("_tid")),
+                            "left_semi")
+    landed.seed("fees", fees)
     b = Build(spark, root, inputs=landed)
     txn_streams = F.col("stream").isin("deposit", "withdrawal")
     _write(b.priced.where(txn_streams), f"{out}/shape/priced", ("stream", "month"), dynamic=True)
