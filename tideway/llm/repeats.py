@@ -37,6 +37,7 @@ GRAM = 48
 SEGMENT_BYTES = 8 << 20
 RANGE_CHARACTERS = 16 << 20
 ARRAY_ROWS = 200
+BUCKET_ROWS = 2000
 
 ALONE, REPEATED, SAMPLE = 1, 2, 3  # a span that occurs once; one of several; the one that stands for them
 
@@ -175,20 +176,30 @@ def repeated_windows(contexts: DataFrame, length: int) -> DataFrame:
     schema = "row long, first long, last long, window long, copies int"
 
     def scanned(group: pd.DataFrame) -> pd.DataFrame:
-        texts, starts, rows = group["context"].tolist(), group["first"].tolist(), group["row"].tolist()
-        found = [(rows[m], starts[m] + at, starts[m] + at + size - length + 1, None, None)
-                 for size, members in maximal_repeats(texts, group["place"].tolist(), length) for m, at in members]
-        out = pd.DataFrame(found, columns=["row", "first", "last", "window", "copies"]).drop_duplicates()
-        if group["array"].iloc[0]:  # other arrays hold more texts with this anchor
-            hashes = [rolling.windows(rolling.running(np.frombuffer(t, np.uint8)), length).view(np.int64) for t in texts]
-            sizes = [len(h) for h in hashes]
-            own = pd.DataFrame({"row": np.repeat(rows, sizes), "first": np.concatenate([s + np.arange(n) for s, n in zip(starts, sizes)]), "window": np.concatenate(hashes)})
-            own["copies"] = own.groupby("window")["window"].transform("size")
-            out = pd.concat([out, own.drop_duplicates("window").assign(last=lambda w: w["first"] + 1)])
-        return out.astype({c: "Int64" for c in ("row", "first", "last", "window")} | {"copies": "Int32"})
-
+        """All suffix arrays of one bucket, one after the other."""
+        group = group.sort_values(["gram", "array"])
+        key = group[["gram", "array"]].to_numpy(np.int64)
+        cuts = [0, *np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1, len(group)]
+        rows, starts, places, texts = (group[c].tolist() for c in ("row", "first", "place", "context"))
+        found: set[tuple[int, int, int]] = set()
+        windows = []
+        for a, b in zip(cuts, cuts[1:]):
+            for size, members in maximal_repeats(texts[a:b], places[a:b], length):
+                found.update((rows[a + m], starts[a + m] + at, starts[a + m] + at + size - length + 1) for m, at in members)
+            if key[a, 1]:  # other arrays hold more texts with this anchor
+                hashes = [rolling.windows(rolling.running(np.frombuffer(t, np.uint8)), length).view(np.int64) for t in texts[a:b]]
+                sizes = [len(h) for h in hashes]
+                own = pd.DataFrame({"row": np.repeat(rows[a:b], sizes), "window": np.concatenate(hashes),
+                                    "first": np.concatenate([s + np.arange(n) for s, n in zip(starts[a:b], sizes)])})
+                own["copies"] = own.groupby("window")["window"].transform("size")
+                windows.append(own.drop_duplicates("window").assign(last=lambda w: w["first"] + 1))
+        out = pd.DataFrame([(*f, None, None) for f in found], columns=["row", "first", "last", "window", "copies"])
+        return pd.concat([out, *windows]).astype({c: "Int64" for c in ("row", "first", "last", "window")} | {"copies": "Int32"})
+
+    buckets = max(1, contexts.count() // BUCKET_ROWS)
+    contexts = contexts.withColumn("bucket", F.pmod(F.xxhash64("gram", "array"), F.lit(buckets)))
     table = new_run_dir(contexts.sparkSession, "repeats")
-    contexts.groupBy("gram", "array").applyInPandas(scanned, schema).write.parquet(table)
+    contexts.groupBy("bucket").applyInPandas(scanned, schema).write.parquet(table)
     found = contexts.sparkSession.read.schema(schema).parquet(table)
     split = found.where("window is not null")
     across = split.groupBy("window").agg(F.sum("copies").alias("total"), F.count("*").alias("arrays")).where("arrays > 1")

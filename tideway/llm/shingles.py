@@ -7,9 +7,10 @@
    stored in prefix trees. A query walks a tree once for all sets that begin alike, adding up the
    overlap, and skips a subtree when the lengths left below it cannot reach the threshold any more.
    Documents meet in a tree by their least shingles under two orders, in groups of bounded size.
-3. Pairs that these groups separate are found exactly: in any two sets that link, some of the rarest
-   shingles of the one (the prefix) are also among those of the other. Documents that share such a
-   shingle but are not connected yet are compared by whole sets.
+3. Links that these groups separate are found exactly: in any two sets that link, some of the rarest
+   shingles of the one (the prefix) are also among those of the other. Where sets share such a
+   shingle but are not connected yet, those outside the largest connected group are looked up in
+   trees that hold all of them.
 
 Defined results: the set of a text with fewer words than a shingle is its whole word sequence; texts
 that are null, empty or only white space have an empty set and link with nothing; equal sets always
@@ -33,7 +34,7 @@ from tideway.session import new_run_dir
 
 WORDS = 5
 SIMILARITY = 80  # per cent
-RANGE_CHARACTERS = 4 << 20
+RANGE_CHARACTERS = 16 << 20
 BATCH_BYTES = 16 << 20
 TREE_ROWS = 100
 ORDERS = 2
@@ -214,40 +215,69 @@ def meeting_links(sets: DataFrame, similarity: int) -> DataFrame:
     meetings = sets.mapInPandas(leading, "mark long, n long, shared binary, meeting long")
     sizes = meetings.groupBy("meeting").agg(F.count("*").alias("size")).where("size > 1")
     chunk = F.pmod(F.xxhash64("mark", "meeting"), F.ceil(F.col("size") / TREE_ROWS))
-    return meetings.join(sizes, "meeting").withColumn("chunk", chunk).groupBy("meeting", "chunk").applyInPandas(
+    return meetings.join(sizes, "meeting").withColumn("tree", F.xxhash64("meeting", chunk)).groupBy("tree").applyInPandas(
         lambda group: tree_links(group, similarity), "a long, b long")
 
 
+def lookup_links(group: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """A link from each query to every connected group of which it matches a set in the same tree."""
+    tree = PrefixTree([], [], 1 << 60, 0)
+    members, queries = (group[group["query"] == q] for q in (False, True))
+    marks, sizes, groups = members["mark"].tolist(), members["n"].tolist(), members["component_id"].tolist()
+    items = lambda shared: np.frombuffer(shared, np.int64).tolist()
+    for k, shared in enumerate(members["shared"]):
+        tree.add(items(shared), k, sizes[k])
+    links = []
+    for mark, n, own, shared in queries[["mark", "n", "component_id", "shared"]].itertuples(index=False):
+        linked = {own}
+        for k, common in tree.matches(set(items(shared)), n, similarity):
+            if groups[k] not in linked and common >= needed(n, sizes[k], similarity):
+                linked.add(groups[k])
+                links.append((mark, marks[k]))
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
 def separated_links(sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
-    """All links between sets of different groups, by the shingles in their prefixes."""
+    """Links that connect all groups that any link connects, by the shingles in prefixes.
+
+    Of the groups that share such a shingle, the largest lends its name to a pool; the sets of the
+    others that hold the shingle join it, and are looked up among all sets of the pool. Prefix trees
+    of bounded size share out the pool.
+    """
+    spark = sets.sparkSession
+    folder = new_run_dir(spark, "separated-sets")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for mark, n, group, shared in batch[["mark", "n", "component_id", "shared"]].itertuples(index=False):
+            for mark, n, group, size, shared in batch[["mark", "n", "component_id", "size", "shared"]].itertuples(index=False):
                 hashes = np.frombuffer(shared, np.int64)
                 # The n - len(hashes) shingles of this set alone come first in its prefix, and match nothing.
                 length = n + similarity * n // -100 + 1 - (n - len(hashes))
-                yield pd.DataFrame({"mark": mark, "n": n, "component_id": group, "shingle": hashes[len(hashes) - length:]})
-
-    def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            common = [len(np.intersect1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True))
-                      for a, b in zip(batch["shared_a"], batch["shared_b"])]
-            yield batch.loc[np.array(common, np.int64) >= needed(batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), similarity), ["a", "b"]]
+                yield pd.DataFrame({"mark": mark, "component_id": group, "size": size, "shingle": hashes[len(hashes) - length:]})
 
     grouped = sets.join(groups.withColumnRenamed("id", "mark"), "mark", "left").withColumn("component_id", F.coalesce("component_id", "mark"))
-    rows = grouped.select("mark", "n", "component_id", "shared").mapInPandas(prefixes, "mark long, n long, component_id long, shingle long")
-    split = rows.groupBy("shingle").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y").select("shingle")
-    folder = new_run_dir(sets.sparkSession, "prefixes")
-    rows.join(split, "shingle").write.parquet(folder)
-    rows = sets.sparkSession.read.parquet(folder)
-    side = lambda end: rows.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("mark", "n", "component_id")])
-    pairs = side("a").join(side("b"), "shingle").where(
-        f"mark_a < mark_b and component_id_a != component_id_b and 100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)"
-    ).select(F.col("mark_a").alias("a"), F.col("mark_b").alias("b"), "n_a", "n_b").distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("mark").alias(end), F.col("shared").alias(f"shared_{end}")), end)
-    return pairs.mapInPandas(verified, "a long, b long")
+    grouped = written(grouped.join(grouped.groupBy("component_id").agg(F.count("*").alias("size")), "component_id"), "grouped")
+    rows = written(grouped.mapInPandas(prefixes, "mark long, component_id long, size long, shingle long"), "prefixes")
+    largest = rows.groupBy("shingle").agg(F.max(F.struct("size", "component_id")).alias("top"), F.min(F.struct("size", "component_id")).alias("least"))
+    joined = written(rows.join(largest.where("top != least").select("shingle", F.col("top.component_id").alias("pool")), "shingle")
+                     .where("component_id != pool").select("pool", "mark").distinct(), "joined")
+    shape = (joined.groupBy("pool").agg(F.count("*").alias("queries"))
+             .join(grouped.select(F.col("component_id").alias("pool"), "size").distinct(), "pool")
+             .select("pool", F.ceil((F.col("size") + F.col("queries")) / TREE_ROWS).alias("chunks"), F.ceil(F.col("queries") / TREE_ROWS).alias("blocks")))
+    dealt = lambda parts: F.pmod(F.xxhash64("mark"), F.col(parts))
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    columns = ["pool", "mark", "n", "component_id", "shared"]
+    queries = joined.join(grouped, "mark").join(shape, "pool")
+    members = grouped.withColumn("pool", F.col("component_id")).join(shape, "pool").select(*columns, "chunks", "blocks").union(
+        queries.select(*columns, "chunks", "blocks"))
+    members = members.select(*columns, F.lit(False).alias("query"), dealt("chunks").alias("chunk"), every("blocks").alias("block"))
+    queries = queries.select(*columns, F.lit(True).alias("query"), every("chunks").alias("chunk"), dealt("blocks").alias("block"))
+    return members.union(queries).withColumn("tree", F.xxhash64("pool", "chunk", "block")).groupBy("tree").applyInPandas(
+        lambda group: lookup_links(group, similarity), "a long, b long")
 
 
 def near_duplicate_documents(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -263,8 +293,8 @@ def near_duplicate_documents(docs: DataFrame, words: int = WORDS, similarity: in
                     .select("doc_id", "s.*"), "sizes")
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     sets = written(shared_shingles(docs, max(1, characters // RANGE_CHARACTERS), words, similarity), "shared")
-    links = written(meeting_links(sets, similarity), "links")
-    links = links.union(written(separated_links(sets, components(links), similarity), "more-links"))
+    links = written(meeting_links(sets, similarity), "tree-links")
+    links = links.union(written(separated_links(sets, components(links), similarity), "separated-links"))
     classes = written(sized.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("first")), "classes")
     for end in ("a", "b"):
         links = links.join(classes.withColumnRenamed("mark", end), end).drop(end).withColumnRenamed("first", end)
