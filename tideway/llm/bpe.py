@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideway.llm.batches import small_batches
+
 CACHED_WORDS = 400_000
 CACHED_WORD_LENGTH = 64
 SPACES = regex.compile(r"\s+")
@@ -130,6 +132,7 @@ def load(description: str) -> WordBPE:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Read a tokenizer's JSON file on the driver and share it (a few MB, whatever the data)."""
+    small_batches(spark)
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 

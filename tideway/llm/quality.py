@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideway.llm.batches import small_batches
+
 FITTED_ROWS = 20_000
 BINS = 48
 CYCLES = 150
@@ -169,6 +171,7 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_model(docs: DataFrame, labels: DataFrame, fitted_rows: int = FITTED_ROWS) -> AdditiveModel:
     """A model of the labels of at most ``fitted_rows`` documents that are not held out."""
+    small_batches(docs.sparkSession)
     known = labels.where("quality is not null").select(F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("double").alias("quality"))
     rows = (docs.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").cast("long").alias("id"), features(F.col("text")).alias("features"))
             .join(known, "id").orderBy(F.xxhash64("id"), "id", "quality").limit(fitted_rows).select("features", "quality").toPandas())

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm import rolling
+from tideway.llm.batches import small_batches
 from tideway.session import new_run_dir
 
 LENGTH = 400
@@ -213,6 +214,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Every byte covered by a string of ``length`` bytes that also starts elsewhere is removed.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     clashing = [c for c in docs.columns if c in ("n_bytes", "n_removed", "n_spans", "kept", "row")]
     docs = docs.drop(*clashing).withColumn("row", F.xxhash64("doc_id", "text"))
     rows = docs.select("row", "text")

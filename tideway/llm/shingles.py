@@ -29,13 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm import rolling
+from tideway.llm.batches import small_batches
 from tideway.llm.components import components
 from tideway.session import new_run_dir
 
 WORDS = 5
 SIMILARITY = 80  # per cent
 RANGE_CHARACTERS = 16 << 20
-BATCH_BYTES = 16 << 20
+GROUP_SHINGLES = 1 << 20
 TREE_ROWS = 100
 ORDERS = 2
 
@@ -68,12 +69,28 @@ def set_mark(hashes: np.ndarray) -> int | None:
 def set_size_and_mark(text: Column, words: int) -> Column:
     @F.arrow_udf("struct<n_shingles: long, mark: long>")
     def sized(texts: pa.Array) -> pa.Array:
-        sets = [shingle_hashes(t.as_py(), words) for t in texts]
-        return pa.array([{"n_shingles": len(s), "mark": set_mark(s)} for s in sets], pa.struct([("n_shingles", pa.int64()), ("mark", pa.int64())]))
+        found = ((len(s), set_mark(s)) for s in (shingle_hashes(t.as_py(), words) for t in texts))
+        return pa.array([dict(zip(("n_shingles", "mark"), f)) for f in found], pa.struct([("n_shingles", pa.int64()), ("mark", pa.int64())]))
 
     return sized(text)
 
 
+def set_groups(batches: Iterator[pd.DataFrame], words: int) -> Iterator[dict[int, np.ndarray]]:
+    """The distinct non-empty sets of the texts, by mark, in groups of about ``GROUP_SHINGLES``."""
+    sets, held = {}, 0
+    for batch in batches:
+        for text in batch["text"]:
+            own = shingle_hashes(text, words)
+            if len(own) and (mark := set_mark(own)) not in sets:
+                sets[mark] = own
+                held += len(own)
+            if held >= GROUP_SHINGLES:
+                yield sets
+                sets, held = {}, 0
+    if sets:
+        yield sets
+
+
 def shared_shingles(docs: DataFrame, ranges: int, words: int, similarity: int) -> DataFrame:
     """The distinct sets that may link with another one: ``mark``, ``n`` and ``shared``.
 
@@ -84,24 +101,17 @@ def shared_shingles(docs: DataFrame, ranges: int, words: int, similarity: int) -
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Packs the sets of a batch of texts into one row for each hash range."""
-        made = 0
-        for texts in batches:
-            ends = np.cumsum(texts["text"].str.len().fillna(0)) // BATCH_BYTES
-            for _, own in texts["text"].groupby(ends.to_numpy()):
-                sets = {set_mark(s): s for t in own if len(s := shingle_hashes(t, words))}
-                if not sets:
-                    continue
-                sizes = np.array([len(s) for s in sets.values()])
-                hashes, owners = np.concatenate([*sets.values()]), np.repeat(np.arange(len(sets)), sizes)
-                parts = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
-                marks, order = np.array([*sets], np.int64), np.argsort(parts, kind="stable")
-                rows = []
-                for part in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
-                    held, counts = np.unique(owners[part], return_counts=True)
-                    rows.append((parts[part[0]], hashes[part].tobytes(), marks[held].tobytes(), sizes[held].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()))
-                yield pd.DataFrame(rows, columns=["part", "hashes", "marks", "sizes", "runs"]).assign(
-                    batch=(TaskContext.get().partitionId() << 32) + made)
-                made += 1
+        for made, sets in enumerate(set_groups(batches, words)):
+            sizes = np.array([len(s) for s in sets.values()])
+            hashes, owners = np.concatenate([*sets.values()]), np.repeat(np.arange(len(sets)), sizes)
+            parts = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+            marks, order = np.array([*sets], np.int64), np.argsort(parts, kind="stable")
+            rows = []
+            for part in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
+                held, counts = np.unique(owners[part], return_counts=True)
+                rows.append((parts[part[0]], hashes[part].tobytes(), marks[held].tobytes(), sizes[held].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()))
+            yield pd.DataFrame(rows, columns=["part", "hashes", "marks", "sizes", "runs"]).assign(
+                batch=(TaskContext.get().partitionId() << 32) + made)
 
     def counted(group: pd.DataFrame) -> pd.DataFrame:
         """Keeps the shingles of one hash range that two or more sets hold, with their counts."""
@@ -283,6 +293,7 @@ def separated_links(sets: DataFrame, groups: DataFrame, similarity: int) -> Data
 def near_duplicate_documents(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the smallest id reachable by links."""
     spark = docs.sparkSession
+    small_batches(spark)
     folder = new_run_dir(spark, "shingle-sets")
 
     def written(table: DataFrame, name: str) -> DataFrame:
