@@ -14,11 +14,11 @@ repeated rows, ties and other columns (whatever their names) pass through unchan
 from __future__ import annotations
 
 import functools
-import heapq
 import json
 import os
 import unicodedata
 from array import array
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import pyarrow as pa
@@ -70,6 +70,8 @@ class WordBPE(dict):
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         """Ids of a piece of text without white space: of its words, one after the other."""
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():  # the most frequent endings are not kept with every word
+            return self[word[:-1]] + self[word[-1]]
         ids = self.older.get(word)
         if ids is None:
             words = self.words.findall(word)
@@ -86,28 +88,26 @@ class WordBPE(dict):
         symbols = [*map(self.inner.__getitem__, word)]
         symbols[-1] = self.last[word[-1]]
         n = len(symbols)
-        rank_of = self.ranks.get
+        ranks = self.ranks
         # A queue entry is one number: the merge's rank, then the place of its left symbol.
-        queue = [rank << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
-        if not queue:
-            return tuple(symbols)
-        heapq.heapify(queue)
+        queue = [ranks[pair] << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        heapify(queue)
         before, after = list(range(-1, n)), list(range(1, n + 1))
         while queue:
-            entry = heapq.heappop(queue)
+            entry = heappop(queue)
             i, rank = entry & 0xFFFFFFFF, entry >> 32
             j = after[i]
-            if j >= n or rank_of((symbols[i], symbols[j])) != rank:
+            if j >= n or ranks.get((symbols[i], symbols[j])) != rank:
                 continue  # stale: one of the two has been merged meanwhile
             joined = self.joined[rank]
             symbols[i], symbols[j] = joined, None
             after[i] = k = after[j]
             before[k] = i
-            if k < n and (rank := rank_of((joined, symbols[k]))) is not None:
-                heapq.heappush(queue, rank << 32 | i)
+            if k < n and (pair := (joined, symbols[k])) in ranks:
+                heappush(queue, ranks[pair] << 32 | i)
             h = before[i]
-            if h >= 0 and (rank := rank_of((symbols[h], joined))) is not None:
-                heapq.heappush(queue, rank << 32 | h)
+            if h >= 0 and (pair := (symbols[h], joined)) in ranks:
+                heappush(queue, ranks[pair] << 32 | h)
         return tuple([s for s in symbols if s is not None])
 
     def encode(self, text: str) -> array:
