@@ -35,7 +35,7 @@ from tideway.session import new_run_dir
 
 WORDS = 5
 SIMILARITY = 80  # per cent
-RANGE_CHARACTERS = 16 << 20
+RANGE_CHARACTERS = 12 << 20
 GROUP_SHINGLES = 1 << 20
 TREE_ROWS = 100
 ORDERS = 2
@@ -117,14 +117,18 @@ def shared_shingles(docs: DataFrame, ranges: int, words: int, similarity: int) -
         """Keeps the shingles of one hash range that two or more sets hold, with their counts."""
         group = group.sort_values("batch")
         read = lambda column, kind: np.frombuffer(b"".join(group[column]), kind)
-        hashes, runs = read("hashes", np.int64), read("runs", np.int32)
-        marks, sizes = np.repeat(read("marks", np.int64), runs), np.repeat(read("sizes", np.int32), runs)
-        batches = np.repeat(group["batch"].to_numpy(), [len(h) // 8 for h in group["hashes"]])
+        hashes = read("hashes", np.int64)
+        order = np.argsort(hashes, kind="stable")
+        again = np.r_[False, hashes[order[1:]] == hashes[order[:-1]], False]
+        places = np.sort(order[again[1:] | again[:-1]])  # most shingles occur once and go no further
+        run = np.searchsorted(np.cumsum(read("runs", np.int32), dtype=np.int64), places, side="right")
+        hashes, marks, sizes = hashes[places], read("marks", np.int64)[run], read("sizes", np.int32)[run]
+        batches = group["batch"].to_numpy()[np.searchsorted(np.cumsum([len(h) // 8 for h in group["hashes"]]), places, side="right")]
         order = np.lexsort((batches, marks, hashes))
         h, m = hashes[order], marks[order]
-        once = order[np.r_[True, (h[1:] != h[:-1]) | (m[1:] != m[:-1])]]  # equal sets count once, in their first batch
+        once = order[np.r_[True, (h[1:] != h[:-1]) | (m[1:] != m[:-1])][: len(h)]]  # equal sets count once, in their first batch
         h = hashes[once]
-        starts = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
+        starts = np.flatnonzero(np.r_[True, h[1:] != h[:-1]][: len(h)])
         counts = np.repeat(np.diff(np.r_[starts, len(h)]), np.diff(np.r_[starts, len(h)])).astype(np.int32)
         kept, counts = once[counts > 1], counts[counts > 1]
         order = np.lexsort((marks[kept], batches[kept]))
