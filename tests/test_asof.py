@@ -23,59 +23,37 @@ def reasons(spark, points: dict[str, list], fees_rows: list[dict], feeds=None):
     return {r["fact_id"]: (r["fx_rate"], r["fx_rate_id"], r["fx_quarantine_reason"]) for r in rows}
 
 
-def test_boundaries_are_half_open(spark):
-    pts = {"EUR": [(0, point(1, 100, 200, 1)), (0, point(2, 200, 300, 2))]}
-    got = reasons(spark, pts, [fee(f"F{t}", "T", "Deposit", t, "EUR", 1.0) for t in (100, 199, 200)])
-    assert got["F100"][:2] == (1.0, 1) and got["F199"][:2] == (1.0, 1) and got["F200"][:2] == (2.0, 2)
+# Swedish kronor on a made-up day: a long point (11) that a short one (12) interrupts, a pause, two
+# points that start together (13, 14) and one that starts with them in a later feed (15).
+KRONOR = [(0, point(13, 6_000, 9_000, "0.073")), (0, point(11, 1_000, 4_500, "0.071")), (0, point(12, 2_000, 2_600, "0.072")),
+          (0, point(14, 6_000, 8_000, "0.074")), (1, point(15, 6_000, 7_000, "0.075"))]
+FEEDS = [feed(0, ["SEK"], cover=(500, 8_500)), feed(1, ["SEK"], cover=(2_000, 9_500))]
 
 
-def test_lineage_and_conversion(spark):
-    pts = {"EUR": [(0, point(42, 100, 200, "1.5"))]}
-    root = write_inputs(spark, {
-        "fees": [fee("F1", "T", "Deposit", 150, "EUR", 10.0)],
-        "rate_points": [{"currency": "EUR", "feed_id": 0, "ordinal": 0, "point": pts["EUR"][0][1]}],
-        "rate_feeds": [feed(0, ["EUR"])],
-    })
-    row = Build(spark, root).priced.collect()[0]
-    assert (row["fx_rate"], row["fx_rate_id"], row["gbp_amount"]) == (1.5, 42, 15.0)
-
-
-def test_base_currency_is_priced_even_outside_coverage(spark):
-    got = reasons(spark, {"EUR": []}, [fee("F1", "T", "Deposit", 10_000, "GBP", 1.0)])
-    assert got["F1"] == (1.0, None, None)
-
-
-def test_coverage_window(spark):
-    pts = {"EUR": [(0, point(1, 0, 1000, 1))]}
-    got = reasons(spark, pts, [fee(f"F{t}", "T", "Deposit", t, "EUR", 1.0) for t in (50, 900, 500)],
-                  feeds=[feed(0, ["EUR"], cover=(100, 900))])
-    assert got["F50"][2] == got["F900"][2] == "fx_out_of_coverage"
-    assert got["F500"][:2] == (1.0, 1)
-
+def test_each_instant_of_a_day(spark):
+    expected = {
+        499: "fx_out_of_coverage", 500: "fx_no_rate_point", 999: "fx_no_rate_point", 1_000: 11, 1_999: 11, 2_000: 12, 2_599: 12,
+        2_600: "fx_no_rate_point",  # the long point still runs, but a later one has started since
+        4_400: "fx_no_rate_point", 6_000: 15, 6_999: 15, 7_000: "fx_no_rate_point", 9_499: "fx_no_rate_point", 9_500: "fx_out_of_coverage"}
+    got = reasons(spark, {"SEK": KRONOR}, [fee(f"at {t}", "none", "Withdrawal", t, "SEK", 20.0) for t in expected], feeds=FEEDS)
+    assert {t: got[f"at {t}"][2] or got[f"at {t}"][1] for t in expected} == expected
 
-def test_unsorted_points_each_get_their_own_instant(spark):
-    pts = {"EUR": [(0, point(3, 300, 400, 3)), (0, point(1, 100, 200, 1)), (0, point(2, 200, 300, 2))]}
-    got = reasons(spark, pts, [fee(f"F{t}", "T", "Deposit", t, "EUR", 1.0) for t in (150, 250, 350)])
-    assert [got[f"F{t}"][1] for t in (150, 250, 350)] == [1, 2, 3]
 
-
-def test_gap_and_before_first_point(spark):
-    pts = {"EUR": [(0, point(1, 100, 200, 1)), (0, point(2, 300, 400, 2))]}
-    got = reasons(spark, pts, [fee(f"F{t}", "T", "Deposit", t, "EUR", 1.0) for t in (50, 250)])
-    assert got["F50"][2] == got["F250"][2] == "fx_no_rate_point"
-
-
-def test_only_latest_start_is_tried(spark):
-    pts = {"EUR": [(0, point(1, 100, 500, 1)), (0, point(2, 200, 300, 2))]}
-    got = reasons(spark, pts, [fee(f"F{t}", "T", "Deposit", t, "EUR", 1.0) for t in (150, 200, 350)])
-    assert got["F150"][1] == 1 and got["F200"][1] == 2 and got["F350"][2] == "fx_no_rate_point"
+def test_amounts_are_converted_and_pounds_need_no_rate(spark):
+    root = write_inputs(spark, {
+        "fees": [fee("crowns", "none", "Withdrawal", 2_100, "SEK", 250.0), fee("pounds", "none", "Withdrawal", 99_000, "GBP", 3.5)],
+        "rate_points": [{"currency": "SEK", "feed_id": f, "ordinal": k, "point": p} for k, (f, p) in enumerate(KRONOR)],
+        "rate_feeds": FEEDS})
+    got = {r["fact_id"]: (r["fx_rate_id"], r["fx_rate"], round(r["gbp_amount"], 9)) for r in Build(spark, root).priced.collect()}
+    assert got == {"crowns": (12, 0.072, 18.0), "pounds": (None, 1.0, 3.5)}
 
 
-def test_equal_starts_later_feed_and_ordinal_wins(spark):
-    pts = {"EUR": [(0, point(1, 100, 500, 1)), (0, point(2, 100, 500, 2)), (1, point(3, 100, 500, 3))]}
-    got = reasons(spark, pts, [fee("F1", "T", "Deposit", 150, "EUR", 1.0)],
-                  feeds=[feed(0, ["EUR"]), feed(1, ["EUR"])])
-    assert got["F1"][1] == 3
+def test_points_of_a_currency_that_no_feed_declares_are_matched(spark):
+    root = write_inputs(spark, {
+        "fees": [fee("f", "none", "Withdrawal", 2_100, "SEK", 250.0)],
+        "rate_points": [{"currency": "SEK", "feed_id": f, "ordinal": k, "point": p} for k, (f, p) in enumerate(KRONOR)],
+        "rate_feeds": [feed(0, ["EUR"]), feed(1, [])]})
+    assert [r["match_rate_id"] for r in Build(spark, root).matched.collect()] == [12]
 
 
 def test_unknown_and_empty_series(spark):

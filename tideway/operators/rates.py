@@ -42,10 +42,7 @@ MIN_BUCKET_MS = 1_000
 # Facts that cannot match are spread over this many negative buckets.
 SPREAD_BUCKETS = 4096
 
-# Per-currency tables are broadcast and widths are a literal map: both are bounded by the
-# declared currency codes, and the feed headers by the number of feed files.
-MAX_CURRENCIES = 10_000
-MAX_FEEDS = 100_000
+# Width of a bucket for currencies of which no feed declares points.
 DEFAULT_BUCKET_MS = 3_600_000
 
 
@@ -141,51 +138,37 @@ class FeedSummary:
 
     def width(self, currency: Column) -> Column:
         """Bucket width of a currency column (a literal map of the declared codes)."""
-        if not self.bucket_ms:
-            return F.lit(None).cast("bigint")
         pairs = [x for k, v in sorted(self.bucket_ms.items()) for x in (F.lit(k), F.lit(v).cast("bigint"))]
-        return F.element_at(F.create_map(*pairs), currency)
+        declared = F.element_at(F.create_map(*pairs), currency) if pairs else F.lit(None).cast("bigint")
+        return F.when(currency != BASE_CURRENCY, F.coalesce(declared, F.lit(DEFAULT_BUCKET_MS).cast("bigint")))
 
 
 def feed_summary(feeds: DataFrame) -> FeedSummary:
     """Coverage = [smallest fromEpochMs, largest tillEpochMs); known = every series key.
 
-    Reads the feed headers (one small row per feed file, checked against a bound).
+    The headers are summed up by currency in Spark; one row for each currency code comes back.
     """
-    rows = feeds.select(
-        F.col("meta.coverage.fromEpochMs").alias("f"),
-        F.col("meta.coverage.tillEpochMs").alias("t"),
-        F.col("meta.rowCount").alias("n"),
-        F.coalesce("series_keys", F.array()).alias("k"),
-    ).limit(MAX_FEEDS + 1).collect()
-    if len(rows) > MAX_FEEDS:
-        raise ValueError(f"more than {MAX_FEEDS} rate feeds")
-    known = sorted({k for r in rows for k in r["k"] if k is not None})
-    if len(known) > MAX_CURRENCIES:
-        raise ValueError(f"rate feeds declare {len(known)} series, above the bound of {MAX_CURRENCIES}")
-    froms = [r["f"] for r in rows if r["f"] is not None]
-    tills = [r["t"] for r in rows if r["t"] is not None]
-    widths: dict[str, int] = {}
-    for r in rows:
-        codes = [k for k in r["k"] if k is not None]
-        if not codes:
-            continue
-        span = max(0, (r["t"] or 0) - (r["f"] or 0))
-        per_currency = max(1, (r["n"] or 0) // len(codes))
-        width = max(MIN_BUCKET_MS, POINTS_PER_BUCKET * span // per_currency) if span else DEFAULT_BUCKET_MS
-        for code in codes:
-            widths[code] = min(width, widths.get(code, width))
-    return FeedSummary(min(froms) if froms else None, max(tills) if tills else None, tuple(known), widths)
+    headers = feeds.select(
+        F.col("meta.coverage.fromEpochMs").alias("f"), F.col("meta.coverage.tillEpochMs").alias("t"),
+        F.coalesce("meta.rowCount", F.lit(0)).alias("n"), F.array_compact(F.coalesce("series_keys", F.array())).alias("codes"))
+    points = F.greatest(F.lit(1), F.floor(F.col("n") / F.size("codes")))
+    span = F.greatest(F.lit(0), F.coalesce(F.col("t") - F.col("f"), F.lit(0)))
+    width = F.when(span > 0, F.greatest(F.lit(MIN_BUCKET_MS), F.floor(POINTS_PER_BUCKET * span / points))).otherwise(DEFAULT_BUCKET_MS)
+    rows = headers.withColumn("width", F.when(F.size("codes") > 0, width)).select("f", "t", "width", F.explode_outer("codes").alias("code")).groupBy(
+        "code").agg(F.min("f").alias("f"), F.max("t").alias("t"), F.min("width").cast("bigint").alias("width")).collect()
+    widths = {r["code"]: r["width"] for r in rows if r["code"] is not None}
+    return FeedSummary(min((r["f"] for r in rows if r["f"] is not None), default=None),
+                       max((r["t"] for r in rows if r["t"] is not None), default=None), tuple(sorted(widths)), widths)
 
 
 def rate_successors(decoded: DataFrame, summary: FeedSummary) -> DataFrame:
-    """Points of declared currencies with ``next_start``: the start of the next point of the
+    """Rate points with ``next_start``: the start of the next point of the
     currency in (start, feed_id, ordinal) order, null for the last-starting point.
 
     The successor is found per coarse time bucket (``with_successor``), so no task holds
     a whole currency.
     """
-    known = decoded.where(F.col("currency").isin(list(summary.known_currencies)))
+    known = decoded.where(F.col("currency") != BASE_CURRENCY)
     coarse = summary.width(F.col("currency")) * F.lit(FINE_PER_COARSE).cast("bigint")
     return with_successor(known, ["currency"], ["valid_from_ms", "feed_id", "ordinal"], "valid_from_ms",
                           F.floor(F.col("valid_from_ms") / coarse), "next_start")
@@ -252,7 +235,7 @@ def asof_match(
 
     Adds match_rate_id, match_from_ms, match_till_ms, match_rate. Exactly one output row
     per input row. Facts get their currency's bucket width from the feed summary and its
-    last point from ``lasts`` (one row per declared currency, so broadcast is bounded),
+    last point from ``lasts`` (one row per currency),
     then join the fine-bucket spans on (currency, bucket);
     that join is left to the optimizer (broadcast when the spans are small, otherwise
     a shuffle on a time-bucketed key that spreads a hot currency over many tasks).
@@ -261,7 +244,7 @@ def asof_match(
     land in one shuffle partition.
     """
     pl = lasts.select(F.col("currency").alias("_pc"), "last_from_ms", "last_till_ms", "last_rate_id", "last_rate")
-    f = facts.join(F.broadcast(pl), F.col(currency_col) == F.col("_pc"), "left")
+    f = facts.join(pl, F.col(currency_col) == F.col("_pc"), "left")
     f = f.withColumn("bucket_ms", summary.width(F.col(currency_col)))
     spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in identity_cols]), F.lit(SPREAD_BUCKETS))
     f = f.withColumn("_bucket", F.coalesce(F.expr(f"{instant_col} div bucket_ms"), spread))

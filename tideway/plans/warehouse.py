@@ -36,6 +36,7 @@ from tideway.operators.pricing import FEE_UNATTACHED
 from tideway.plans.build import Build
 from tideway.sources.conform import conform, consolidate
 from tideway.sources.inputs import Inputs
+from tideway.sources.stored import replace_partitions, write_table
 
 
 FLOW_COLUMNS = ("focal_group_id", "focal_company_id", "counterpart_id", "counterpart_is_group", "direction", "month",
@@ -46,24 +47,17 @@ class CheckFailed(RuntimeError):
     """A data-quality check did not pass; the build stops before publishing."""
 
 
-def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), dynamic: bool = False) -> DataFrame:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _require(rows, ok, what: str) -> None:
     bad = [r.asDict() for r in rows if not ok(r)]
     if bad:
         raise CheckFailed(f"{what} failed: {bad[:5]}")
 
 
-def land_months(stacked: DataFrame, path: str, months=qa.DEFAULT_PERIOD) -> DataFrame:
+def land_months(stacked: DataFrame, path: str, months=qa.DEFAULT_PERIOD, whole: bool = False) -> DataFrame:
     """Write raw transaction rows unchanged, partitioned by stream and month of tx_date.
 
-    Only the months present in the input are overwritten. A row without a date or
+    ``whole`` replaces the table; else only ``months`` are replaced, and those without rows
+    become empty. A row without a date or
     outside the period fails the job. Returns rows per (stream, month).
     """
     m = month_start("tx_date")
@@ -71,8 +65,8 @@ def land_months(stacked: DataFrame, path: str, months=qa.DEFAULT_PERIOD) -> Data
     rows = fail_when(stacked, bad, F.concat(F.lit("transaction outside the period or without a date: "),
                                             F.coalesce(F.col("transaction_id"), F.lit("null"))))
     landed = rows.drop("txn_type", "direction").withColumn("month", m)
-    _write(landed, path, ("stream", "month"), dynamic=True)
-    back = stacked.sparkSession.read.parquet(path)
+    parts = ("stream", "month")
+    back = write_table(landed, path, parts) if whole else replace_partitions(landed, path, parts, F.col("month").isin(list(months)))
     return back.groupBy("stream", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -87,27 +81,28 @@ def read_landed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 def pre_landing_checks(spark: SparkSession, inputs: Inputs, out: str) -> None:
     """Schema, period, key-uniqueness and declared-count checks, written and enforced."""
-    schema = _write(qa.schema_contract(spark, inputs), f"{out}/checks/schema_contract")
+    schema = write_table(qa.schema_contract(spark, inputs), f"{out}/checks/schema_contract")
     _require(schema.collect(), lambda r: r["ok"], "schema_contract")
-    period = _write(qa.period_contract(inputs.deposits, inputs.withdrawals), f"{out}/checks/period_contract")
+    period = write_table(qa.period_contract(inputs.deposits, inputs.withdrawals), f"{out}/checks/period_contract")
     _require(period.collect(), lambda r: r["missing_date"] == 0 and r["out_of_period"] == 0, "period_contract")
-    keys = _write(qa.unique_keys(inputs.deposits, inputs.withdrawals, inputs.fees), f"{out}/checks/unique_keys")
+    keys = write_table(qa.unique_keys(inputs.deposits, inputs.withdrawals, inputs.fees), f"{out}/checks/unique_keys")
     _require(keys.where("distinct_rows > 1").limit(5).collect(), lambda r: False, "unique_keys")
-    _write(qa.declared_counts(inputs), f"{out}/checks/declared_counts")
+    write_table(qa.declared_counts(inputs), f"{out}/checks/declared_counts")
 
 
 QUARANTINE_COLUMNS = ("stream", "fact_id", "txn_type", "link_id", "currency", "amount", "instant_ms", "month",
                       "direction", "dc_id", "counterparty_id")
 
 
-def _quarantine(b: Build) -> DataFrame:
+def unplaced_facts(b: Build) -> DataFrame:
+    """Priced facts that no flow can hold: unresolved transactions and unattached fees."""
+    return b.unresolved.select(*QUARANTINE_COLUMNS, F.col("resolve_reason").alias("quarantine_reason")).unionByName(
+        b.unattached_fees.select(*QUARANTINE_COLUMNS, F.lit(FEE_UNATTACHED).alias("quarantine_reason")))
+
+
+def held_facts(b: Build) -> DataFrame:
     """Every held-back fact with one reason: FX or amount, unresolved, or unattached."""
-    return (
-        b.quarantined.select(*QUARANTINE_COLUMNS, "quarantine_reason")
-        .unionByName(b.unresolved.select(*QUARANTINE_COLUMNS, F.col("resolve_reason").alias("quarantine_reason")))
-        .unionByName(b.unattached_fees.select(*QUARANTINE_COLUMNS,
-                                              F.lit(FEE_UNATTACHED).alias("quarantine_reason")))
-    )
+    return b.quarantined.select(*QUARANTINE_COLUMNS, "quarantine_reason").unionByName(unplaced_facts(b))
 
 
 def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = False,
@@ -121,11 +116,11 @@ def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = Fal
     inputs = inputs or Inputs(spark, root)
     pre_landing_checks(spark, inputs, out)
 
-    land_months(stacked_transactions(inputs.deposits, inputs.withdrawals), f"{out}/raw/transactions")
+    land_months(stacked_transactions(inputs.deposits, inputs.withdrawals), f"{out}/raw/transactions", whole=True)
     dep, wd = read_landed(spark, f"{out}/raw/transactions")
-    _write(consolidate(dep, wd), f"{out}/live/transactions")
-    _write(conform(inputs.fees, "fees"), f"{out}/live/fees")
-    _write(conform(inputs.counterparties, "counterparties"), f"{out}/live/counterparties")
+    write_table(consolidate(dep, wd), f"{out}/live/transactions")
+    write_table(conform(inputs.fees, "fees"), f"{out}/live/fees")
+    write_table(conform(inputs.counterparties, "counterparties"), f"{out}/live/counterparties")
 
     landed = Inputs(spark, root)
     for name in ("fees", "counterparties", "companies", "corporate_groups", "json_exports", "rate_feeds",
@@ -135,35 +130,35 @@ def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = Fal
     landed.seed("withdrawals", wd)
     b = Build(spark, root, strict=strict, inputs=landed)
 
-    companies = _write(ent.company_flatten(inputs.companies), f"{out}/core/company")
-    groups = _write(ent.group_flatten(inputs.corporate_groups), f"{out}/core/corporate_group")
-    _write(b.rate_dimension, f"{out}/core/exchange_rate")
-    b.provide("reasoned", _write(b.reasoned, f"{out}/core/fx_reason", ("stream",)))
+    companies = write_table(ent.company_flatten(inputs.companies), f"{out}/core/company")
+    groups = write_table(ent.group_flatten(inputs.corporate_groups), f"{out}/core/corporate_group")
+    write_table(b.rate_dimension, f"{out}/core/exchange_rate")
+    b.provide("reasoned", write_table(b.reasoned, f"{out}/core/fx_reason", ("stream",)))
 
-    _write(ent.widen(companies, ent.attribute_cells(inputs.companies, "company", "dcId"), "dc_id"),
+    write_table(ent.widen(companies, ent.attribute_cells(inputs.companies, "company", "dcId"), "dc_id"),
            f"{out}/shape/company")
-    _write(ent.widen(groups, ent.attribute_cells(inputs.corporate_groups, "group", "groupId"), "group_id"),
+    write_table(ent.widen(groups, ent.attribute_cells(inputs.corporate_groups, "group", "groupId"), "group_id"),
            f"{out}/shape/corporate_group")
-    b.provide("priced", _write(b.priced, f"{out}/shape/priced", ("stream", "month")))
-    _write(_quarantine(b), f"{out}/shape/quarantine", ("stream", "month"))
+    b.provide("priced", write_table(b.priced, f"{out}/shape/priced", ("stream", "month")))
+    write_table(held_facts(b), f"{out}/shape/quarantine", ("stream", "month"))
 
-    _write(ent.checked_entity_dimension(b.entities, inputs.corporate_groups, inputs.companies,
+    write_table(ent.checked_entity_dimension(b.entities, inputs.corporate_groups, inputs.companies,
                                         inputs.counterparties), f"{out}/data_mart/entity")
-    flows = _write(b.money_flow, f"{out}/data_mart/money_flow", ("month",))
+    flows = write_table(b.money_flow, f"{out}/data_mart/money_flow", ("month",))
     b.provide("money_flow", flows)
     grain = flows.groupBy("focal_group_id", "focal_company_id", "counterpart_id", "direction", "month").count()
     _require(grain.where("count > 1").limit(5).collect(), lambda r: False, "money-flow grain")
 
-    report = _write(qa.row_conservation(b), f"{out}/report/stage_report")
+    report = write_table(qa.row_conservation(b), f"{out}/report/stage_report")
     _require(report.collect(), lambda r: r["conserved"], "row_conservation")
-    recon = _write(qa.measure_reconciliation(b), f"{out}/report/measure_reconciliation")
-    if strict:
-        _require(recon.collect(), lambda r: r["ok"], "measure_reconciliation")
-    integrity = _write(qa.graph_integrity(b), f"{out}/report/graph_integrity")
+    recon = write_table(qa.measure_reconciliation(b), f"{out}/report/measure_reconciliation")
+    # Unattached fees may lower the fee revenue unless the build is strict; nothing else may differ.
+    _require(recon.collect(), lambda r: r["ok"] or not strict and r["measure"] == "gbp_fee_revenue", "measure_reconciliation")
+    integrity = write_table(qa.graph_integrity(b), f"{out}/report/graph_integrity")
     _require(integrity.collect(), lambda r: r["violations"] == 0, "graph_integrity")
 
-    _write(b.nodes, f"{out}/curated/node")
-    return _write(b.edges, f"{out}/curated/edge", ("month",)).select(*EDGE_COLUMNS)
+    write_table(b.nodes, f"{out}/curated/node")
+    return write_table(b.edges, f"{out}/curated/edge", ("month",)).select(*EDGE_COLUMNS)
 
 
 def repair_month(spark: SparkSession, root: str, out: str, month) -> DataFrame:
@@ -188,11 +183,12 @@ def repair_month(spark: SparkSession, root: str, out: str, month) -> DataFrame:
     landed.seed("fees", fees)
     b = Build(spark, root, inputs=landed)
     txn_streams = F.col("stream").isin("deposit", "withdrawal")
-    _write(b.priced.where(txn_streams), f"{out}/shape/priced", ("stream", "month"), dynamic=True)
-    _write(_quarantine(b).where(txn_streams), f"{out}/shape/quarantine", ("stream", "month"), dynamic=True)
-    flows = _write(b.money_flow, os.path.join(out, "data_mart", "money_flow"), ("month",), dynamic=True)
-    b.provide("money_flow", flows.where(F.col("month") == F.lit(first)))
-    _write(b.edges, os.path.join(out, "curated", "edge"), ("month",), dynamic=True)
+    scope = F.col("month") == F.lit(first)
+    replace_partitions(b.priced.where(txn_streams), f"{out}/shape/priced", ("stream", "month"), txn_streams & scope)
+    replace_partitions(held_facts(b).where(txn_streams), f"{out}/shape/quarantine", ("stream", "month"), txn_streams & scope)
+    flows = replace_partitions(b.money_flow, os.path.join(out, "data_mart", "money_flow"), ("month",), scope)
+    b.provide("money_flow", flows.where(scope))
+    replace_partitions(b.edges, os.path.join(out, "curated", "edge"), ("month",), scope)
     flows = spark.read.parquet(os.path.join(out, "data_mart", "money_flow"))
     return flows.where(F.col("month") == F.lit(first)).select(*FLOW_COLUMNS)
 
@@ -217,6 +213,7 @@ def refresh_months(spark: SparkSession, root: str, out: str, months: list) -> No
     priced = spark.read.parquet(f"{out}/shape/priced")
     b = Build(spark, root)
     b.provide("priced", month_rows(priced, months))
-    flows = _write(b.money_flow, f"{out}/data_mart/money_flow", ("month",), dynamic=True)
-    b.provide("money_flow", flows.where(F.col("month").isin(months)))
-    _write(b.edges, f"{out}/curated/edge", ("month",), dynamic=True)
+    scope = F.col("month").isin(months)
+    flows = replace_partitions(b.money_flow, f"{out}/data_mart/money_flow", ("month",), scope)
+    b.provide("money_flow", flows.where(scope))
+    replace_partitions(b.edges, f"{out}/curated/edge", ("month",), scope)

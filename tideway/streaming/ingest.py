@@ -4,10 +4,9 @@ Arrivals are rows of the three sheets tagged with their stream ('deposit',
 'withdrawal', 'fee'), read as a file stream in landing order. Each micro-batch
 is handled in ``foreachBatch``:
 
-1. drop replays within a watermark by the stream's de-duplication state (arrivals
-   come in landing order, so the first copy seen is the earliest landed), keep the
-   earliest landing per identity within the batch, then anti-join against identities
-   already stored, so a replay that lands after the state expired is still ignored;
+1. keep the earliest landing per identity within the batch, then anti-join against the
+   identities already stored: a replay is ignored however late it lands, and a new row
+   is stored however late it lands;
 2. append the new rows to the stored facts (transactions by stream and month);
 3. for the money-flow job, price only the new facts, append them to the priced
    and quarantine tables, and recompute every touched month from the stored
@@ -22,18 +21,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tideway.functions.columns import naive_epoch_ms
 from tideway.operators import facts as fct
 from tideway.operators import pricing as prc
 from tideway.plans.build import Build
 from tideway.plans.warehouse import month_rows as _month_rows
 from tideway.sources.inputs import schema_of
+from tideway.sources.stored import replace_partitions, stored_table
 
 
 def _columns(name: str) -> list[str]:
@@ -60,47 +58,16 @@ def arrivals(deposits: DataFrame, withdrawals: DataFrame, fees: DataFrame) -> Da
     return tagged(deposits, "deposit").unionByName(tagged(withdrawals, "withdrawal")).unionByName(tagged(fees, "fee"))
 
 
-REPLAY_WATERMARK = "7 days"
-
-
-def read_arrivals(spark: SparkSession, source: str, files_per_batch: int = 1,
-                  watermark: str = REPLAY_WATERMARK) -> DataFrame:
-    """The arrival files under ``source`` as a stream, a few files per micro-batch, oldest first.
-
-    Replays landing within ``watermark`` of their original are dropped by the stream's
-    own de-duplication state (kept no longer than the watermark); later replays are
-    caught by the anti-join against stored identities in each batch.
-    """
-    arrivals_stream = (
-        spark.readStream.schema(arrival_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
-    identity = F.coalesce(F.col("transaction_id"), F.col("fee_id"))
-    # The landing time is naive and means UTC; the watermark needs it as an instant.
-    event_time = F.timestamp_millis(naive_epoch_ms("landed_at"))
-    return (
-        arrivals_stream.withColumn("_identity", identity)
-        .withColumn("_landed", event_time)
-        .withWatermark("_landed", watermark)
-        .dropDuplicatesWithinWatermark(["stream", "_identity"])
-        .drop("_identity", "_landed")
-    )
-
-
-def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    """The table at ``path`` (selected columns), or None while nothing has been written there."""
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
-        return None
+def read_arrivals(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """The arrival files under ``source`` as a stream, a few files per micro-batch, oldest first."""
+    return (spark.readStream.schema(arrival_schema()).option("maxFilesPerTrigger", files_per_batch)
+            .option("latestFirst", "false").parquet(source))
 
 
 def _append_new(df: DataFrame, path: str, keys: list[str], partition_by: tuple[str, ...] = ()) -> None:
     """Append rows whose keys the table at ``path`` does not hold yet."""
-    stored = _existing(df.sparkSession, path, keys)
-    new = df if stored is None else df.join(stored, keys, "left_anti")
+    stored = stored_table(df.sparkSession, path)
+    new = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -159,8 +126,7 @@ def refresh_months(spark: SparkSession, root: str, warehouse: str, months: list)
     rows = _month_rows(priced, months)
     b = Build(spark, root)
     b.provide("priced", rows)
-    (b.money_flow.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
-     .parquet(os.path.join(warehouse, "money_flow")))
+    replace_partitions(b.money_flow, os.path.join(warehouse, "money_flow"), ("month",), F.col("month").isin(months))
 
 
 def price_batch(spark: SparkSession, static: Build, warehouse: str, txns: DataFrame, fees: DataFrame) -> list:
@@ -172,15 +138,18 @@ def price_batch(spark: SparkSession, static: Build, warehouse: str, txns: DataFr
     batch_facts_all = fct.facts(txns, fees)
     new = batch_facts_all
     for p in ("priced", "quarantine"):
-        stored = _existing(spark, os.path.join(warehouse, p), PRICED_KEYS)
+        stored = stored_table(spark, os.path.join(warehouse, p))
         if stored is not None:
-            new = new.join(stored, PRICED_KEYS, "left_anti")
+            new = new.join(stored.select(*PRICED_KEYS), PRICED_KEYS, "left_anti")
     reasoned = prc.fx_reason(b.match(new), b.feed_summary).persist()
     _append_new(prc.priced(reasoned), os.path.join(warehouse, "priced"), PRICED_KEYS, ("stream", "month"))
     _append_new(prc.quarantined(reasoned), os.path.join(warehouse, "quarantine"), PRICED_KEYS, ("stream",))
     reasoned.unpersist()
     txn_months = txns.where(F.col("month").isNotNull()).select("month")
-    priced_txns = spark.read.parquet(os.path.join(warehouse, "priced")).where(F.col("stream") != "fee")
+    priced_now = stored_table(spark, os.path.join(warehouse, "priced"))
+    if priced_now is None:
+        return []
+    priced_txns = priced_now.where(F.col("stream") != "fee")
     fee_months = fees.select("fee_type", "link_id").join(
         priced_txns.select(F.col("txn_type").alias("fee_type"), F.col("fact_id").alias("link_id"), "month"),
         ["fee_type", "link_id"]).select("month")
