@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm import rolling
-from tideway.llm.batches import small_batches
+from tideway.llm.batches import give_back_memory, small_batches
 from tideway.session import new_run_dir
 
 LENGTH = 400
@@ -93,6 +93,7 @@ def anchor_states(rows: DataFrame, ranges: int, length: int) -> DataFrame:
                       for p in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1) if len(p)]
             yield pd.DataFrame(packed, columns=["part", "keys", "owners", "numbers"]).assign(batch=made)
             made += 1
+        give_back_memory()
 
     def judged(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("batch")

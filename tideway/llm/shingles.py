@@ -29,14 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm import rolling
-from tideway.llm.batches import small_batches
+from tideway.llm.batches import give_back_memory, small_batches
 from tideway.llm.components import components
 from tideway.session import new_run_dir
 
 WORDS = 5
 SIMILARITY = 80  # per cent
 RANGE_CHARACTERS = 12 << 20
-GROUP_SHINGLES = 1 << 20
+GROUP_SHINGLES = 1 << 19
 TREE_ROWS = 100
 ORDERS = 2
 
@@ -112,9 +112,11 @@ def shared_shingles(docs: DataFrame, ranges: int, words: int, similarity: int) -
                 rows.append((parts[part[0]], hashes[part].tobytes(), marks[held].tobytes(), sizes[held].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()))
             yield pd.DataFrame(rows, columns=["part", "hashes", "marks", "sizes", "runs"]).assign(
                 batch=(TaskContext.get().partitionId() << 32) + made)
+        give_back_memory()
 
     def counted(group: pd.DataFrame) -> pd.DataFrame:
         """Keeps the shingles of one hash range that two or more sets hold, with their counts."""
+        give_back_memory()
         group = group.sort_values("batch")
         read = lambda column, kind: np.frombuffer(b"".join(group[column]), kind)
         hashes = read("hashes", np.int64)
