@@ -121,7 +121,10 @@ def link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
     sizes = grouped.groupBy("component_id").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks"))
     chunks = (grouped.join(sizes, "component_id")
               .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")))
-              .groupBy("component_id", "chunks", "chunk").agg(F.collect_list("vec_id").alias("ids"), F.collect_list("embedding").alias("vectors")))
+              # One key for both, so that the chunks of a large group go to different tasks.
+              .groupBy(F.xxhash64("component_id", "chunk").alias("part"))
+              .agg(*[F.first(c).alias(c) for c in ("component_id", "chunks", "chunk")],
+                   F.collect_list("vec_id").alias("ids"), F.collect_list("embedding").alias("vectors")))
     table = new_run_dir(grouped.sparkSession, "vector-chunks")
     chunks.write.parquet(table)
     chunks = grouped.sparkSession.read.schema(chunks.schema).parquet(table)
