@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -18,7 +19,10 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None where nothing or nothing but empty batches has been written."""
     try:
-        return spark.read.parquet(path)
+        table = spark.read.parquet(path)
+        # A month of which only null has been stored so far would be read without a type.
+        month = lambda f: T.StructField(f.name, T.DateType()) if isinstance(f.dataType, T.NullType) else f
+        return spark.read.schema(T.StructType([month(f) for f in table.schema])).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -122,7 +122,9 @@ def refresh_months(spark: SparkSession, root: str, warehouse: str, months: list)
     """Recompute money flow for ``months`` from the stored priced facts; overwrite those partitions."""
     if not months:
         return
-    priced = spark.read.parquet(os.path.join(warehouse, "priced"))
+    priced = stored_table(spark, os.path.join(warehouse, "priced"))
+    if priced is None:
+        return
     rows = _month_rows(priced, months)
     b = Build(spark, root)
     b.provide("priced", rows)
