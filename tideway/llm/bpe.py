@@ -19,7 +19,6 @@ import os
 import unicodedata
 from array import array
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,11 +32,12 @@ from tideway.llm.batches import small_batches
 
 CACHED_WORDS = 400_000
 CACHED_WORD_LENGTH = 64
+MARKS = ".,;:!?)"
 SPACES = regex.compile(r"\s+")
 CONTROLS = regex.compile("[\x1c-\x1f]")  # white space to str.split, but not to the vocabulary's pattern
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte: itself where printable, else from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -45,7 +45,10 @@ def _byte_letters() -> list[str]:
 
 
 class WordBPE(dict):
-    """A tokenizer read from its JSON description; as a dict it maps the words seen lately to their ids."""
+    """A tokenizer read from its JSON description; as a dict it maps the words seen lately to their ids.
+
+    Ids are kept as packed 32-bit integers, so that a text's ids are its words' joined.
+    """
 
     def __init__(self, description: str):
         super().__init__()
@@ -56,8 +59,8 @@ class WordBPE(dict):
         pairs = [p if isinstance(p, list) else p.split(" ") for p in model["merges"]]
         self.ranks = {(self.vocabulary[a], self.vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.joined = [self.vocabulary[a + b] for a, b in pairs]
-        self.older: dict[str, tuple[int, ...]] = {}
-        letters = _byte_letters()
+        self.older: dict[str, bytes] = {}
+        letters = byte_letters()
         self.inner = [self.vocabulary.get(x) for x in letters]
         self.last = [self.vocabulary.get(x + self.end) for x in letters]
         splits = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
@@ -68,14 +71,16 @@ class WordBPE(dict):
         for name, i in [*self.vocabulary.items(), *self.added.items()]:
             self.names[i] = name
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         """Ids of a piece of text without white space: of its words, one after the other."""
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():  # the most frequent endings are not kept with every word
-            return self[word[:-1]] + self[word[-1]]
+        bare = word.rstrip(MARKS)
+        if bare != word and bare[-1:].isalpha():  # marks at the end are words of their own, not kept with every word
+            return self[bare] + self[word[len(bare):]]
         ids = self.older.get(word)
         if ids is None:
-            words = self.words.findall(word)
-            ids = self.merge(word.encode()) if words == [word] else tuple(chain.from_iterable(map(self.__getitem__, words)))
+            plain = word.isascii() and word.isalpha()
+            words = [word] if plain else self.words.findall(word)
+            ids = self.merge(word) if words == [word] else b"".join(map(self.__getitem__, words))
         if len(word) <= CACHED_WORD_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.older = dict(self)
@@ -83,32 +88,38 @@ class WordBPE(dict):
             self[word] = ids
         return ids
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
+    def merge(self, word: str) -> bytes:
         """Ids of one word: repeatedly join the adjacent pair of lowest rank, leftmost first."""
-        symbols = [*map(self.inner.__getitem__, word)]
-        symbols[-1] = self.last[word[-1]]
+        data = word.encode()
+        symbols = [*map(self.inner.__getitem__, data)]
+        symbols[-1] = self.last[data[-1]]
         n = len(symbols)
         ranks = self.ranks
-        # A queue entry is one number: the merge's rank, then the place of its left symbol.
-        queue = [ranks[pair] << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        # The rank at which each symbol merges with the next one. A queue entry is one number: a rank,
+        # then the place of its left symbol. It is stale once that symbol's rank is another.
+        due = [*map(ranks.get, zip(symbols, symbols[1:])), None]
+        queue = [rank << 32 | i for i, rank in enumerate(due) if rank is not None]
         heapify(queue)
         before, after = list(range(-1, n)), list(range(1, n + 1))
         while queue:
             entry = heappop(queue)
             i, rank = entry & 0xFFFFFFFF, entry >> 32
+            if due[i] != rank:
+                continue
             j = after[i]
-            if j >= n or ranks.get((symbols[i], symbols[j])) != rank:
-                continue  # stale: one of the two has been merged meanwhile
-            joined = self.joined[rank]
-            symbols[i], symbols[j] = joined, None
+            joined = symbols[i] = self.joined[rank]
+            symbols[j] = due[j] = due[i] = None
             after[i] = k = after[j]
             before[k] = i
-            if k < n and (pair := (joined, symbols[k])) in ranks:
-                heappush(queue, ranks[pair] << 32 | i)
+            if k < n and (new := ranks.get((joined, symbols[k]))) is not None:
+                due[i] = new
+                heappush(queue, new << 32 | i)
             h = before[i]
-            if h >= 0 and (pair := (symbols[h], joined)) in ranks:
-                heappush(queue, ranks[pair] << 32 | h)
-        return tuple([s for s in symbols if s is not None])
+            if h >= 0:
+                due[h] = new = ranks.get((symbols[h], joined))
+                if new is not None:
+                    heappush(queue, new << 32 | h)
+        return array("i", [s for s in symbols if s is not None]).tobytes()
 
     def encode(self, text: str) -> array:
         """Ids of a whole text; the added tokens' own strings in it become their ids."""
@@ -120,7 +131,7 @@ class WordBPE(dict):
                 # Letters are lowered one by one, so a capital sigma never becomes a final one.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                 pieces = SPACES.split(plain) if CONTROLS.search(plain) else plain.split()
-                ids.extend(chain.from_iterable(map(self.__getitem__, pieces)))
+                ids.frombytes(b"".join(map(self.__getitem__, pieces)))
         return ids
 
 

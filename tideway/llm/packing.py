@@ -14,8 +14,10 @@ empty table gives no pieces. Other columns of the input take no part.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +27,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
-from tideway.llm.bpe import load, share_tokenizer
+from tideway.llm.bpe import WordBPE, byte_letters, share_tokenizer
 from tideway.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -39,6 +42,26 @@ PIECES = T.ArrayType(T.StructType([T.StructField("piece", T.IntegerType()), T.St
 ARROW_PIECES = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
+class FastWordBPE(WordBPE):
+    """The same ids, with the merges of new words left to the tokenizers library."""
+
+    def __init__(self, description: str):
+        super().__init__(description)
+        self.model = Tokenizer.from_str(description).model
+        self.letters = dict(enumerate(byte_letters()))
+
+    def merge(self, word: str) -> bytes:
+        if not (word.isascii() and word.isalpha()):  # other bytes have letters that stand for them
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return array("i", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+
+@functools.lru_cache(maxsize=4)
+def load(description: str) -> FastWordBPE:
+    """The tokenizer of a description, built once in each Python process."""
+    return FastWordBPE(description)
+
+
 def token_pieces(text: Column, tokenizer: Broadcast, capacity: int = SEQUENCE_TOKENS) -> Column:
     """The pieces of a text: number, start and length in tokens, and a checksum of the ids."""
 
