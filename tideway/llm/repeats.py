@@ -35,7 +35,7 @@ from tideway.session import new_run_dir
 
 LENGTH = 400
 GRAM = 48
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 1 << 20
 RANGE_CHARACTERS = 16 << 20
 ARRAY_ROWS = 200
 BUCKET_ROWS = 2000
