@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from tideway.llm.batches import small_batches
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 CACHED_WORD_LENGTH = 64
 MARKS = ".,;:!?)"
 SPACES = regex.compile(r"\s+")

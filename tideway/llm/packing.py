@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tideway.llm.batches import give_back_memory
 from tideway.llm.bpe import WordBPE, byte_letters, share_tokenizer
 from tideway.session import new_run_dir
 
@@ -47,6 +48,7 @@ class FastWordBPE(WordBPE):
 
     def __init__(self, description: str):
         super().__init__(description)
+        self.ranks, self.joined = {}, []  # the library has its own
         self.model = Tokenizer.from_str(description).model
         self.letters = dict(enumerate(byte_letters()))
 
@@ -59,7 +61,9 @@ class FastWordBPE(WordBPE):
 @functools.lru_cache(maxsize=4)
 def load(description: str) -> FastWordBPE:
     """The tokenizer of a description, built once in each Python process."""
-    return FastWordBPE(description)
+    tokenizer = FastWordBPE(description)
+    give_back_memory()
+    return tokenizer
 
 
 def token_pieces(text: Column, tokenizer: Broadcast, capacity: int = SEQUENCE_TOKENS) -> Column:
