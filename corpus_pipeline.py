@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents its predecessor kept, and the folder of the
 other tables. All but the last return the columns of the documents. A stage never drops a document
-for a null id or text; rows that share an id count as one document.
+for a null id or text; rows that repeat both count as one document.
 """
 
 from __future__ import annotations
@@ -27,9 +27,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    others = shingles.near_duplicate_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document, the one with the smallest id, of each group of near duplicates.
+
+    It stays once, however often it was delivered.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = shingles.near_duplicate_documents(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    copies = rows.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    least = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "copies"))
+    first = groups.join(copies, "row").groupBy("component_id").agg(least.alias("first")).select("first.row", "first.copies")
+    folder = new_run_dir(spark, "kept-documents")
+    first.write.parquet(folder)
+    kept = rows.join(spark.read.schema(first.schema).parquet(folder), "row")
+    # Only documents with copies have to meet; the texts of all others stay where they are.
+    return kept.where("copies = 1").union(kept.where("copies > 1").dropDuplicates(["row"])).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
