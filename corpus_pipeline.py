@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tideway.llm import packing, quality, repeats, secrets, shingles
 from tideway.session import new_run_dir
 
+#: Passages of more than 50 words go where they repeat; 51 words of only three letters take 203 bytes.
+PASSAGE_BYTES = 200
+
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with another text and, if they carry it, its length."""
@@ -48,7 +51,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A character of which a cut leaves only some bytes goes too.
     """
-    cut = repeats.without_repeats(docs)
+    cut = repeats.without_repeats(docs, PASSAGE_BYTES)
     kept = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     return with_text(cut, F.when(F.col("n_removed") > 0, kept).otherwise(F.col("text"))).select(docs.columns)
 
