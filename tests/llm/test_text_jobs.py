@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from importlib.resources import files
 
 import numpy as np
 
@@ -22,6 +23,27 @@ def test_licences_survive_formatting(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_whole_texts_of_long_licences_are_known(spark):
+    folder = files("tideway.llm") / "whole_licenses"
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [(n, (folder / f"{n}.txt").read_text("utf-8")) for n in names]
+    texts.append(("Apache-2.0", texts[0][1].replace("[yyyy] [name of copyright owner]", "2020 Made Up")))
+    texts.append(("GPL-3.0", texts[2][1].split("How to Apply These Terms")[0]))
+    clauses = """Copyright (c) 2020, Made Up\nAll rights reserved.\n
+Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n
+{0} Redistributions of source code must retain the above copyright notice, this\n  list of conditions and the following disclaimer.\n
+{1} Redistributions in binary form must reproduce the above copyright notice,\n  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.\n\n"""
+    third = "{2} Neither the name of the copyright holder nor the names of its\n  contributors may be used to endorse or promote products derived from\n  this software without specific prior written permission.\n\n"
+    as_is = (folder / "BSD-3-Clause_regents.txt").read_text("utf-8").partition("THIS SOFTWARE")
+    as_is = "THIS SOFTWARE" + as_is[2].replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT HOLDER OR")
+    for marks in (("1.", "2.", "3."), "***"):
+        texts += [("BSD-2-Clause", clauses.format(*marks) + as_is), ("BSD-3-Clause", "BSD 3-Clause License\n\n" + (clauses + third).format(*marks) + as_is)]
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.license for r in licenses.find_licenses(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == [n for n, _ in texts]
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}, "additionalProperties": False}}
     calls = spark.createDataFrame([  # made up for the test

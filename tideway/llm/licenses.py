@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tideway.llm.license_texts import EQUIVALENT, LICENSES
 
-#: Of a line in plain form: "copyright 2020 ...", "c 2020 ...", "copyright c ...", "all rights reserved".
-COPYRIGHT_LINE = r"^((copyright )?((c|©) )?\d{4}( |$)|copyright (c|©|by)( |$)|all rights reserved$)"
+#: Of a line in plain form: "copyright 2020 ...", "copyright yyyy ...", "c 2020 ...", "copyright c ...", "all rights reserved".
+COPYRIGHT_LINE = r"^((copyright )?((c|©) )?\d{4}( |$)|copyright (c|©|by)( |$)|copyright (yyyy|year) |all rights reserved$)"
 
 
 def plain_lines(text: Column) -> Column:
