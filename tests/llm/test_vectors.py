@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,28 @@ def test_links_and_groups_equal_brute_force(spark, vectors):
     assert all(rows[k].n_links == 0 and rows[k].kept for k in range(len(vectors), len(rows)))
 
 
+def test_pairs_inside_a_crowd_just_below_the_threshold_are_found(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=64)
+    centre /= np.linalg.norm(centre)
+
+    def around(n):
+        own = rng.normal(size=(n, 64))
+        own -= np.outer(own @ centre, centre)
+        return own / np.linalg.norm(own, axis=1, keepdims=True)
+
+    crowd = around(12_000)
+    partner = around(400)
+    partner -= (partner * crowd[:400]).sum(axis=1, keepdims=True) * crowd[:400]
+    partner = 0.52 * crowd[:400] + np.sqrt(1 - 0.52 ** 2) * partner / np.linalg.norm(partner, axis=1, keepdims=True)
+    base = np.sqrt(0.9) * centre + np.sqrt(0.1) * np.concatenate([crowd, partner])
+    close = base @ base.T >= 0.95
+    want = {k: int(n) - 1 for k, n in enumerate(close.sum(axis=1)) if n > 1}
+    docs = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(base)), "embedding": base.tolist()}))
+    got = vector_dedup.near_duplicate_vectors(docs).where("n_links > 0").collect()
+    assert len(want) >= 800 and {r.vec_id: r.n_links for r in got} == want
+
+
 def test_search_finds_nearly_all_nearest(spark, vectors):
     rows = forest.search(table(spark, vectors), F.col("vec_id") % 20 == 0).collect()
     base = np.array(vectors)

@@ -7,6 +7,11 @@ table's size, the window and the chance, allowed for a pair just at the threshol
 in all passes. A sorted partition compares its own rows; the rows at its ends also meet those of
 the next partition in a second step.
 
+Where many vectors lie close without being linked, a window spans too little. So every pass also
+measures, for each vector, the chance that a partner at the threshold stood in its window. Vectors
+for which all passes together may still miss one go through further passes among themselves, and
+when that no longer thins them out, they are compared with each other exactly.
+
 A window cannot hold a large group of close vectors, so links are counted afterwards inside each
 united group, in chunks that meet pairwise; pairs themselves are never listed.
 
@@ -34,8 +39,9 @@ WINDOW = 256
 MISSED = 1e-5
 PARTITION_ROWS = 65_536
 CHUNK_ROWS = 100
+BLOCK_ROWS = 2048
 
-FOUND = "a long, b long, seam long, pass int, code long, vec_id long, embedding array<double>"
+FOUND = "a long, b long, seam long, pass int, code long, vec_id long, met double, embedding array<double>"
 
 
 def passes_needed(rows: int, threshold: float = THRESHOLD) -> int:
@@ -50,28 +56,81 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
+def block_links(ids: np.ndarray, vectors: np.ndarray, threshold: float) -> pd.DataFrame:
+    """Links that join what is connected in a block: each linked row with the first row of its group."""
+    close = vectors @ vectors.T >= threshold
+    np.fill_diagonal(close, True)
+    group = np.arange(len(close))
+    linked = np.flatnonzero(close.sum(axis=1) > 1)
+    close = close[np.ix_(linked, linked)]
+    while len(linked):
+        least = np.where(close, group[linked], len(group)).min(axis=1)
+        if (least == group[linked]).all():
+            break
+        group[linked] = least
+    moved = linked[group[linked] != linked]
+    return pd.DataFrame({"a": ids[group[moved]], "b": ids[moved]})
+
+
 def window_links(ids: np.ndarray, vectors: np.ndarray, threshold: float) -> Iterator[pd.DataFrame]:
-    """Links that join what the windows connect: each linked row with the first row of its group."""
+    """Links that join what the windows connect."""
     for at in range(0, max(1, len(ids) - WINDOW), WINDOW):
         own = slice(at, at + 2 * WINDOW)
-        close = vectors[own] @ vectors[own].T >= threshold
-        np.fill_diagonal(close, True)
-        group = np.arange(len(close))
-        linked = np.flatnonzero(close.sum(axis=1) > 1)
-        close = close[np.ix_(linked, linked)]
-        while len(linked):
-            least = np.where(close, group[linked], len(group)).min(axis=1)
-            if (least == group[linked]).all():
-                break
-            group[linked] = least
-        moved = linked[group[linked] != linked]
-        yield pd.DataFrame({"a": ids[own][group[moved]], "b": ids[own][moved]})
-
-
-def sorted_pass_links(vectors: DataFrame, rows: int, threshold: float) -> DataFrame:
-    """Links ``a, b`` found by all passes over the vectors."""
+        yield block_links(ids[own], vectors[own], threshold)
+
+
+def chance_met(passes: np.ndarray, codes: np.ndarray, threshold: float) -> np.ndarray:
+    """For each row of a sorted partition, the least chance that its window holds a partner at the threshold.
+
+    A partner whose code parts from the row's after more bits than the code of the row at the
+    window's end does stands before that end. The partition's ends count as crowded.
+    """
+    same = 1 - math.acos(threshold) / math.pi
+    rows, bits = np.arange(len(codes)), np.arange(64)
+    codes = codes.view(np.uint64) ^ np.uint64(1 << 63)
+    shared = []
+    for step in (WINDOW, -WINDOW):
+        end = np.clip(rows + step, 0, len(rows) - 1)
+        length = 64 - np.frexp((codes ^ codes[end]).astype(np.float64))[1]
+        shared.append(np.where(passes == passes[end], length, -1))  # else the window reaches the end of the pass
+    met = np.full(len(rows), same ** 64)
+    for bit in bits:
+        before = (codes >> np.uint64(63 - bit)) & np.uint64(1) == 1  # the partner's bit is 0 then
+        met += same ** bit * (1 - same) * (bit > np.where(before, shared[1], shared[0]))
+    return np.minimum(met, 1 - 1e-9)
+
+
+def all_links(vectors: DataFrame, rows: int, threshold: float) -> DataFrame:
+    """Links ``a, b`` by comparing all vectors, in blocks that meet pairwise."""
+    blocks = -(-rows // BLOCK_ROWS)
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    met = vectors.select("vec_id", "embedding", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    return met.groupBy(F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).applyInPandas(
+        lambda g: block_links(g["vec_id"].to_numpy(), unit(matrix(g["embedding"])), threshold), "a long, b long")
+
+
+def near_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that connect all close vectors, but for a chance below MISSED for each pair."""
+    rows, first = vectors.count(), 1000
+    links, left = sorted_pass_links(vectors, rows, threshold, first)
+    while crowded := left.count():
+        vectors = vectors.join(left, "vec_id", "left_semi")
+        passes = passes_needed(crowded, threshold)
+        if crowded <= 2 * WINDOW * passes or 4 * crowded > 3 * rows:
+            return links.union(all_links(vectors, crowded, threshold))
+        rows, first = crowded, first + 1000
+        more, left = sorted_pass_links(vectors, rows, threshold, first)
+        links = links.union(more)
+    return links
+
+
+def sorted_pass_links(vectors: DataFrame, rows: int, threshold: float, first: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` found by all passes over the vectors, and the ``vec_id`` of those that may lack some.
+
+    ``first`` is the seed of the first pass.
+    """
     spark = vectors.sparkSession
-    passes = passes_needed(rows, threshold)
+    passes = passes_needed(rows, threshold) + 2  # so that chance alone leaves few vectors over
     partitions = -(-rows * passes // PARTITION_ROWS) + 1
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,23 +138,26 @@ def sorted_pass_links(vectors: DataFrame, rows: int, threshold: float) -> DataFr
             if len(batch):
                 own = matrix(batch["embedding"])
                 for k in range(passes):
-                    codes = (sign_codes(own, 1000 + k) ^ np.uint64(1 << 63)).view(np.int64)  # signed, in the same order
+                    codes = (sign_codes(own, first + k) ^ np.uint64(1 << 63)).view(np.int64)  # signed, in the same order
                     yield batch.assign(**{"pass": np.int32(k), "code": codes})
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        held, first = None, True
+        held, order = None, []
         for batch in batches:
             if batch.empty:
                 continue
-            if first:
+            if held is None:
                 yield batch[:WINDOW].assign(seam=part)
-                first = False
+            order.append(batch[["vec_id", "pass", "code"]])
             rows = batch if held is None else pd.concat([held, batch])
             yield from window_links(rows["vec_id"].to_numpy(), unit(matrix(rows["embedding"])), threshold)
             held = rows[-WINDOW:]
         if held is not None:
             yield held.assign(seam=part + 1)
+            order = pd.concat(order)
+            met = chance_met(order["pass"].to_numpy(), order["code"].to_numpy(), threshold)
+            yield pd.DataFrame({"vec_id": order["vec_id"], "met": -np.log1p(-met)})
 
     def seamed(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["pass", "code"])
@@ -105,7 +167,7 @@ def sorted_pass_links(vectors: DataFrame, rows: int, threshold: float) -> DataFr
         for found in compared(batches):  # links lack the columns of seam rows, and the other way round
             found = found if "embedding" in found else found.assign(embedding=None)
             names = [c.split()[0] for c in FOUND.split(", ")]
-            yield found.reindex(columns=names).astype({c: "Int64" for c in names[:-1]})
+            yield found.reindex(columns=names).astype({c: "Int64" for c in names[:-2]})
 
     table = new_run_dir(spark, "sorted-passes")
     (vectors.mapInPandas(coded, "vec_id long, embedding array<double>, pass int, code long")
@@ -113,7 +175,9 @@ def sorted_pass_links(vectors: DataFrame, rows: int, threshold: float) -> DataFr
      .mapInPandas(complete, FOUND).write.parquet(table))
     found = spark.read.schema(FOUND).parquet(table)
     seams = found.where("seam is not null").select("seam", "pass", "code", "vec_id", "embedding")
-    return found.where("a is not null").select("a", "b").union(seams.groupBy("seam").applyInPandas(seamed, "a long, b long"))
+    links = found.where("a is not null").select("a", "b").union(seams.groupBy("seam").applyInPandas(seamed, "a long, b long"))
+    left = found.where("met is not null").groupBy("vec_id").agg(F.sum("met").alias("met")).where(F.col("met") < -math.log(MISSED))
+    return links, left.select("vec_id")
 
 
 def link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -149,7 +213,7 @@ def link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every vector with its number of links, its group and whether it is the one kept of it."""
     usable = comparable_vectors(vectors)
-    groups = components(sorted_pass_links(usable, usable.count(), threshold)).withColumnRenamed("id", "vec_id")
+    groups = components(near_links(usable, threshold)).withColumnRenamed("id", "vec_id")
     counts = link_counts(usable.join(groups, "vec_id"), threshold)
     component = F.coalesce("component_id", "vec_id")
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(groups, "vec_id", "left").join(counts, "vec_id", "left")
