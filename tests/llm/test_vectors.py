@@ -86,6 +86,12 @@ def test_few_or_no_rows(spark, vectors):
     assert vector_dedup.near_duplicate_vectors(few.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [10, 25])
+def test_small_tables_give_all_neighbours_asked_for(spark, vectors, rows):
+    found = forest.search(table(spark, vectors[:rows]), F.lit(True)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [min(20, rows - 1)] * rows
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(1, 400)] + [(900, 901), (901, 900), (5, 5), (None, 3)]
     got = {r.id: r.component_id for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}

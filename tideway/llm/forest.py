@@ -71,8 +71,9 @@ def nearest(vectors: pd.DataFrame, queries: pd.DataFrame, k: int, share: float,
     """The ``k`` nearest of the vectors found for each query, by inner product in double precision."""
     base, ids, wanted = matrix(vectors["embedding"]), vectors["vec_id"].to_numpy(), matrix(queries["embedding"])
     forest = Forest(base, trees)
+    enough = min(len(base), max(k, int(np.ceil(share * len(base)))) + 1)  # the query itself may be among them
     out = []
-    for own, query, places in zip(queries["vec_id"], wanted, forest.candidates(wanted, int(np.ceil(share * len(base))) + 1)):
+    for own, query, places in zip(queries["vec_id"], wanted, forest.candidates(wanted, enough)):
         places = places[ids[places] != own]
         rough = forest.vectors[places] @ query.astype(np.float32)
         if len(places) > k:  # single precision only discards what is clearly too far
