@@ -27,7 +27,7 @@ def corpus(rows: int):
 
 def test_rare_insults_are_known_and_held_out_labels_are_not(spark):
     docs, labels = corpus(1500)
-    odd = [(5000, None), (5001, ""), (5002, "1234 !!"), (5003, "balat " * 30_000), (5003, "Zwargba zwargko " + "balat " * 20), (None, "balat")]
+    odd = [(5000, None), (5001, ""), (5002, "1234 !!"), (5003, "balat " * 30_000), (5003, "Zwargbal zwargkol " + "balat " * 20), (None, "balat")]
     frame = spark.createDataFrame([(*d, 0.5, "x") for d in docs + odd], "doc_id long, text string, score double, word string")
     known = spark.createDataFrame(labels + [(5002, None), (None, 1)], "doc_id long, toxic int")
     scores = toxicity.toxicity(frame, known)
