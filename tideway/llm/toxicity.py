@@ -113,12 +113,12 @@ def word_evidence(counts: DataFrame) -> DataFrame:
     return total.select("word", "n", F.greatest(F.col("ratio") - TOLERANCE, F.lit(0.0)).alias("evidence"))
 
 
-def text_evidence(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """``doc_id, evidence`` of every row of ``docs``: the mean evidence of its words."""
-    spark = docs.sparkSession
-    total = known.agg(F.sum("n")).first()[0] or 0
-    frequent = known.where(F.col("n") > FREQUENT * total).select("word", "evidence")
-    shared = spark.sparkContext.broadcast({r.word: r.evidence for r in frequent.collect()})
+def text_evidence(docs: DataFrame, frequent: dict[str, float], evident: DataFrame) -> DataFrame:
+    """``doc_id, evidence`` of every row of ``docs``: the mean evidence of its words.
+
+    ``frequent`` has the evidence of frequent words, ``evident`` that of the others (if they have any).
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     @F.pandas_udf("n long, evidence double, rare array<string>")
     def looked_up(texts: pd.Series) -> pd.DataFrame:
@@ -133,7 +133,6 @@ def text_evidence(docs: DataFrame, known: DataFrame) -> DataFrame:
     # A document without rare words meets the join under a key of its own, which is no word.
     rare = F.when(F.size("found.rare") > 0, F.col("found.rare")).otherwise(F.array(F.col("row").cast("string")))
     rows = rows.select("doc_id", "row", "found.n", F.col("found.evidence").alias("common"), F.explode(rare).alias("word"))
-    evident = known.where((F.col("evidence") != 0) & (F.col("n") <= FREQUENT * total)).select("word", "evidence")
     sums = rows.join(evident, "word", "left").groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n").alias("n"), (F.first("common") + F.coalesce(F.sum("evidence"), F.lit(0.0))).alias("evidence"))
     return sums.select("doc_id", (F.col("evidence") / F.greatest("n", F.lit(1))).alias("evidence"))
@@ -160,10 +159,15 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     for_curve = F.xxhash64("doc_id") % 5 == 0
-    labelled = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    # Tables that are written first have a known size: small ones are broadcast, and no text has to move.
+    labelled = written(labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
+        F.max("toxic").cast("int").alias("toxic")), "labels")
     texts = docs.select("doc_id", "text").join(labelled.where(~for_curve), "doc_id", "left")
     known = written(word_evidence(written(word_counts(texts), "words")), "evidence")
-    found = written(text_evidence(docs, known), "documents")
+    often = F.col("n") > FREQUENT * (known.agg(F.sum("n")).first()[0] or 0)
+    frequent = {r.word: r.evidence for r in known.where(often).collect()}
+    evident = written(known.where(~often & (F.col("evidence") != 0)).select("word", "evidence"), "rare")
+    found = written(text_evidence(docs, frequent, evident), "documents")
     root = F.sqrt("evidence")
     points = found.join(labelled.where(for_curve), "doc_id").groupBy(F.round(root, 3).alias("evidence"), "toxic").count().toPandas()
     slope, offset = fitted_curve(*(points[c].to_numpy(float) for c in ("evidence", "toxic", "count")))
