@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -44,6 +44,7 @@ DISCOUNT = 0.75
 TOLERANCE = 3.0
 FREQUENT = 1e-5
 COUNTED_WORDS = 1 << 20
+SLOTS = 1 << 24
 TOXIC_FROM = 0.7
 PULL = 1e-3
 
@@ -57,6 +58,27 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def maybe_among(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test for ids that holds for all in ``ids`` and for few others: one bit for each hash slot.
+
+    It takes the same two megabytes however many ids there are.
+    """
+    slot = lambda own: F.pmod(F.xxhash64(own.cast("long")), F.lit(SLOTS)) + 1
+    marked = slot(F.col("doc_id"))
+    parts = ids.groupBy(F.bitmap_bucket_number(marked).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(marked)).alias("bits"))
+    bits = bytearray(SLOTS // 8)
+    for row in parts.collect():
+        bits[(row.part - 1) * len(row.bits): row.part * len(row.bits)] = row.bits
+    shared = ids.sparkSession.sparkContext.broadcast(np.frombuffer(bytes(bits), np.uint8))
+
+    @F.pandas_udf("boolean")
+    def held(slots: pd.Series) -> pd.Series:
+        places = slots.to_numpy() - 1
+        return pd.Series((shared.value[places >> 3] >> (places & 7) & 1).astype(bool))
+
+    return lambda own: held(slot(own))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word, toxic, ordinary, n``: how often a word occurs in each class and in all ``text``.
 
@@ -159,10 +181,13 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     for_curve = F.xxhash64("doc_id") % 5 == 0
-    # Tables that are written first have a known size: small ones are broadcast, and no text has to move.
     labelled = written(labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic")), "labels")
-    texts = docs.select("doc_id", "text").join(labelled.where(~for_curve), "doc_id", "left")
+    counted = labelled.where(~for_curve)
+    # Only texts that may have a label meet the labels; the others stay where they are.
+    maybe = maybe_among(counted)(F.col("doc_id"))
+    texts = docs.where(maybe).select("doc_id", "text").join(counted, "doc_id", "left").select("text", "toxic").union(
+        docs.where(~maybe).select("text", F.lit(None).cast("int")))
     known = written(word_evidence(written(word_counts(texts), "words")), "evidence")
     often = F.col("n") > FREQUENT * (known.agg(F.sum("n")).first()[0] or 0)
     frequent = {r.word: r.evidence for r in known.where(often).collect()}
