@@ -20,7 +20,7 @@ of each other; texts shorter than the length are left as they are; an empty tabl
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -173,6 +173,17 @@ def maximal_repeats(texts: Sequence[bytes], places: Sequence[int], length: int =
                 yield left + depth, [(m, places[m] - left) for m in found]
 
 
+def merged(ranges: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Ranges (row, first, last) with those of a row that overlap or touch made one."""
+    out: list[tuple[int, int, int]] = []
+    for row, first, last in sorted(ranges):
+        if out and out[-1][0] == row and first <= out[-1][2]:
+            out[-1] = (row, out[-1][1], max(last, out[-1][2]))
+        else:
+            out.append((row, first, last))
+    return out
+
+
 def repeated_windows(contexts: DataFrame, length: int) -> DataFrame:
     """``row, first, last``: windows (by start) of the contexts that repeat, found by suffix arrays."""
     schema = "row long, first long, last long, window long, copies int"
@@ -183,11 +194,13 @@ def repeated_windows(contexts: DataFrame, length: int) -> DataFrame:
         key = group[["gram", "array"]].to_numpy(np.int64)
         cuts = [0, *np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1, len(group)]
         rows, starts, places, texts = (group[c].tolist() for c in ("row", "first", "place", "context"))
-        found: set[tuple[int, int, int]] = set()
+        found: list[tuple[int, int, int]] = []
         windows = []
         for a, b in zip(cuts, cuts[1:]):
+            own_ranges: set[tuple[int, int, int]] = set()
             for size, members in maximal_repeats(texts[a:b], places[a:b], length):
-                found.update((rows[a + m], starts[a + m] + at, starts[a + m] + at + size - length + 1) for m, at in members)
+                own_ranges.update((rows[a + m], starts[a + m] + at, starts[a + m] + at + size - length + 1) for m, at in members)
+            found += merged(own_ranges)  # near copies have many repeats in common, but few separate ranges
             if key[a, 1]:  # other arrays hold more texts with this anchor
                 hashes = [rolling.windows(rolling.running(np.frombuffer(t, np.uint8)), length).view(np.int64) for t in texts[a:b]]
                 sizes = [len(h) for h in hashes]
@@ -195,7 +208,7 @@ def repeated_windows(contexts: DataFrame, length: int) -> DataFrame:
                                     "first": np.concatenate([s + np.arange(n) for s, n in zip(starts[a:b], sizes)])})
                 own["copies"] = own.groupby("window")["window"].transform("size")
                 windows.append(own.drop_duplicates("window").assign(last=lambda w: w["first"] + 1))
-        out = pd.DataFrame([(*f, None, None) for f in found], columns=["row", "first", "last", "window", "copies"])
+        out = pd.DataFrame([(*f, None, None) for f in merged(found)], columns=["row", "first", "last", "window", "copies"])
         return pd.concat([out, *windows]).astype({c: "Int64" for c in ("row", "first", "last", "window")} | {"copies": "Int32"})
 
     buckets = max(1, contexts.count() // BUCKET_ROWS)
@@ -220,7 +233,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.drop(*clashing).withColumn("row", F.xxhash64("doc_id", "text"))
     rows = docs.select("row", "text")
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    states = anchor_states(rows, max(1, characters // RANGE_CHARACTERS), length)
+    states = anchor_states(rows, max(1, characters * LENGTH // length // RANGE_CHARACTERS), length)  # short repeats have more anchors
     schema = "row long, first long, last long, gram long, array int, place int, context binary"
     names = [c.split()[0] for c in schema.split(", ")]
 
@@ -264,6 +277,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeat_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's bytes that repeats of 400 bytes cover, and a digest of the rest."""
+    """Every document's bytes that repeats of 400 bytes cover, and the rest: its digest, and as text."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                                        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
