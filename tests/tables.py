@@ -62,3 +62,16 @@ def txn(tid, dc, cp, day: dt.date, time_text, currency, amount, landed=dt.dateti
     }
     row.update(extra)
     return row
+
+
+def small_world(spark, **more):
+    """One deposit of a known company and counterparty, with one fee, all in the base currency; made up for the test."""
+    day = dt.date(2025, 8, 1)
+    tables = {
+        "deposits": [txn("D1", 7, "cp", day, "10:00:00", "GBP", 50.0)], "withdrawals": [txn("W1", 7, "cp", day, "11:00:00", "GBP", 20.0)],
+        "fees": [fee("F1", "D1", "Deposit", 1_754_042_400_000, "GBP", 2.0)],
+        "companies": [{"dcId": "7", "export_id": 1, "registration": {"legalName": "Made Up Ltd"}, "relationships": {"parentGroup": {"value": "g", "role": "parent"}}}],
+        "corporate_groups": [{"groupId": "g", "export_id": 2, "profile": {"displayName": "Made Up"}}],
+        "counterparties": [{"cp_id": "cp", "cp_name": "Someone"}], "rate_feeds": [feed(1, ["EUR"])],
+    }
+    return write_inputs(spark, tables | more)

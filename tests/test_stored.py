@@ -4,31 +4,60 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tables import txn, write_inputs
 from tideway.session import new_run_dir
-from tideway.sources.stored import replace_partitions, stored_table, write_table
-from tideway.streaming.ingest import arrivals, start_ingest
 from tideway.sources.inputs import Inputs
+from tideway.sources.stored import MissingTable, Store
+from tideway.streaming.ingest import arrivals, start_ingest
+
+
+def rows_of(store, name="t"):
+    return sorted(tuple(r) for r in store.table(name).select("n", "part").collect())
 
 
 def test_replaced_partitions_lose_their_old_rows(spark):
-    path = new_run_dir(spark, "partitions")
+    store = Store(spark, new_run_dir(spark, "partitions"))
     rows = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, None, 1), (4, "c", 2)], "n int, part string, other int")
-    write_table(rows, path, ("part",))
+    store.write("t", rows, ("part",))
     scope = F.col("part").isNull() | F.col("part").isin("a", "b")
-    back = replace_partitions(rows.where("n = 2").withColumn("n", F.lit(9)), path, ("part",), scope)
+    back = store.replace("t", rows.where("n = 2").withColumn("n", F.lit(9)), ("part",), scope)
     assert sorted(r.n for r in back.collect()) == [4, 9]
+    assert sorted(r.n for r in store.append("t", rows.where("n = 3"), ("part",)).collect()) == [3, 4, 9]
 
 
 def test_tables_without_rows_can_be_read(spark):
-    path = new_run_dir(spark, "empty")
-    assert stored_table(spark, path) is None
+    store = Store(spark, new_run_dir(spark, "empty"))
+    with pytest.raises(MissingTable):
+        store.table("t")
     none = spark.createDataFrame([], "n int, part string")
-    assert write_table(none, path, ("part",)).count() == 0
-    assert stored_table(spark, path) is None
-    assert replace_partitions(none, path, ("part",), F.lit(True)).count() == 0
+    assert store.write("t", none, ("part",)).count() == 0
+    assert store.replace("t", none, ("part",), F.lit(True)).count() == 0
+    assert store.replace("new", none, ("part",), F.lit(True)).columns == ["n", "part"]
+
+
+def test_only_published_tables_are_seen_and_all_at_once(spark):
+    path = new_run_dir(spark, "published")
+    first, row = Store(spark, path), lambda n: spark.createDataFrame([(n, "a")], "n int, part string")
+    first.write("t", row(1), ("part",))
+    first.write("other", row(1))
+    assert "t" not in Store(spark, path)
+    first.publish()
+
+    broken = Store(spark, path)
+    broken.write("other", row(2))
+    with pytest.raises(Exception, match="stop"):
+        broken.write("t", row(2).withColumn("n", F.raise_error(F.lit("stop")).cast("int")), ("part",))
+    assert rows_of(Store(spark, path)) == rows_of(Store(spark, path), "other") == [(1, "a")]
+
+    again = Store(spark, path)
+    own = again.write("t", again.table("t").withColumn("n", F.col("n") + 10), ("part",))  # a table may be rewritten from itself
+    again.write("other", row(3))
+    assert own.count() == 1
+    again.publish("t")
+    assert rows_of(Store(spark, path)) == [(11, "a")] and rows_of(Store(spark, path), "other") == [(1, "a")]
 
 
 def test_rows_that_land_weeks_late_are_stored_and_replays_are_not(spark):

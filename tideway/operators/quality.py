@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.functions.columns import fail_when, month_start
 from tideway.operators.facts import TRANSACTION_STREAMS
-from tideway.operators.graph import edge_endpoints, graph_edges, node_candidates
 from tideway.sources.inputs import INPUT_NAMES, Inputs, expected_columns
 
+
+class CheckFailed(RuntimeError):
+    """A data-quality check did not pass; nothing is published."""
+
+
 RECONCILE_TOLERANCE = 1e-3
 DRILL_TOLERANCE = 0.01
 DEFAULT_PERIOD = tuple(dt.date(2025, m, 1) for m in range(7, 13))
@@ -89,134 +94,72 @@ def unique_keys(deposits: DataFrame, withdrawals: DataFrame, fees: DataFrame) ->
     )
 
 
-def _count(df: DataFrame, label: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(label).alias("measure"), "n")
-
-
 def row_conservation(b) -> DataFrame:
     """Per build stage: rows in, out, quarantined and dropped, and whether they conserve.
 
-    All counts come from one plan of small aggregates (one pass per stage's input).
+    Every number is counted on rows of its own, never derived from the others, so a row that is
+    lost or doubled between two stages shows.
     """
     inp = b.inputs
-    parts = [
-        _count(inp.deposits, "raw_deposit"),
-        _count(inp.withdrawals, "raw_withdrawal"),
-        _count(inp.fees, "raw_fee"),
-        _count(inp.corporate_groups, "src_group"),
-        _count(inp.companies, "src_company"),
-        _count(inp.counterparties, "src_counterparty"),
-    ]
-    per_stream = b.reasoned.groupBy("stream").agg(
-        F.count(F.lit(1)).alias("facts"),
-        F.count_if(F.col("fx_quarantine_reason").isNull() & F.col("amount").isNotNull()).alias("priced"),
-    )
-    for stream in ("deposit", "withdrawal", "fee"):
-        s = per_stream.where(F.col("stream") == stream)
-        parts.append(s.select(F.lit(f"facts_{stream}").alias("measure"), F.col("facts").alias("n")))
-        parts.append(s.select(F.lit(f"priced_{stream}").alias("measure"), F.col("priced").alias("n")))
-    res = b.resolution.agg(
-        F.count(F.lit(1)).alias("in_"), F.count_if(F.col("resolve_reason").isNull()).alias("out")
-    )
-    parts.append(res.select(F.lit("resolve_in").alias("measure"), F.col("in_").alias("n")))
-    parts.append(res.select(F.lit("resolve_out").alias("measure"), F.col("out").alias("n")))
-    parts.append(_count(b.unattached_fees, "fee_unattached"))
-    ent = b.entities.groupBy("entity_kind").count()
-    for kind in ("group", "company", "counterparty"):
-        parts.append(ent.where(F.col("entity_kind") == kind).select(F.lit(f"entity_{kind}").alias("measure"),
-                                                                   F.col("count").alias("n")))
-    parts.append(_count(b.money_flow, "flows"))
-    parts.append(_count(b.edges, "edges"))
-    m = parts[0]
-    for p in parts[1:]:
-        m = m.unionByName(p)
-    wide = m.groupBy().pivot("measure", sorted(_MEASURE_NAMES)).agg(F.sum("n"))
-
-    def v(name: str):
-        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
-
-    stages = []
-    for stream in ("deposit", "withdrawal", "fee"):
-        stages.append((f"dedup_{stream}", v(f"raw_{stream}"), v(f"facts_{stream}"), F.lit(0),
-                       v(f"raw_{stream}") - v(f"facts_{stream}")))
-    for stream in ("deposit", "withdrawal", "fee"):
-        stages.append((f"price_{stream}", v(f"facts_{stream}"), v(f"priced_{stream}"),
-                       v(f"facts_{stream}") - v(f"priced_{stream}"), F.lit(0)))
-    stages.append(("resolve", v("resolve_in"), v("resolve_out"), v("resolve_in") - v("resolve_out"), F.lit(0)))
-    stages.append(("attach", v("priced_fee"), v("priced_fee") - v("fee_unattached"), v("fee_unattached"), F.lit(0)))
-    for kind in ("group", "company", "counterparty"):
-        stages.append((f"entity_{kind}", v(f"src_{kind}"), v(f"entity_{kind}"), F.lit(0), F.lit(0)))
-    stages.append(("edge", v("flows"), v("edges"), F.lit(0), F.lit(0)))
-    structs = [
-        F.struct(
-            F.lit(name).alias("stage"),
-            i.cast("bigint").alias("rows_in"),
-            o.cast("bigint").alias("rows_out"),
-            q.cast("bigint").alias("quarantined"),
-            d.cast("bigint").alias("dropped"),
-        )
-        for name, i, o, q, d in stages
-    ]
-    out = wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
-    return out.withColumn(
-        "conserved", (F.col("rows_out") + F.col("quarantined") + F.col("dropped")) == F.col("rows_in")
-    )
-
-
-_MEASURE_NAMES = (
-    {f"raw_{s}" for s in ("deposit", "withdrawal", "fee")}
-    | {f"facts_{s}" for s in ("deposit", "withdrawal", "fee")}
-    | {f"priced_{s}" for s in ("deposit", "withdrawal", "fee")}
-    | {"src_group", "src_company", "src_counterparty", "resolve_in", "resolve_out", "fee_unattached",
-       "entity_group", "entity_company", "entity_counterparty", "flows", "edges"}
-)
+    one = lambda df, stage, side: df.select(F.lit(stage).alias("stage"), F.lit(side).alias("side")).groupBy("stage", "side").agg(
+        F.count(F.lit(1)).alias("n"))
+    by_stream = lambda df, what, side: df.groupBy("stream").agg(F.count(F.lit(1)).alias("n")).select(
+        F.concat(F.lit(what), "stream").alias("stage"), F.lit(side).alias("side"), "n")
+
+    def replays(sheet: DataFrame, key: str, stream: str) -> DataFrame:
+        again = sheet.groupBy(key).agg((F.count(F.lit(1)) - 1).alias("n"))
+        return again.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(F.lit(f"dedup_{stream}").alias("stage"), F.lit("dropped").alias("side"), "n")
+
+    sheets = (("deposit", inp.deposits, "transaction_id"), ("withdrawal", inp.withdrawals, "transaction_id"), ("fee", inp.fees, "fee_id"))
+    is_fee = F.col("stream") == "fee"
+    counts = [one(sheet, f"dedup_{stream}", "rows_in") for stream, sheet, _ in sheets]
+    counts += [replays(sheet, key, stream) for stream, sheet, key in sheets]
+    counts += [by_stream(b.reasoned, "dedup_", "rows_out"), by_stream(b.reasoned, "price_", "rows_in"), by_stream(b.priced, "price_", "rows_out"),
+               by_stream(b.quarantined, "price_", "quarantined")]
+    counts += [one(b.priced.where(~is_fee), "resolve", "rows_in"), one(b.resolved, "resolve", "rows_out"), one(b.unresolved, "resolve", "quarantined")]
+    counts += [one(b.priced.where(is_fee), "attach", "rows_in"), one(b.unattached_fees, "attach", "quarantined"),
+               b.fee_attach.agg(F.coalesce(F.sum("fee_count"), F.lit(0)).alias("n")).select(F.lit("attach").alias("stage"), F.lit("rows_out").alias("side"), "n")]
+    for kind, source in (("group", inp.corporate_groups), ("company", inp.companies), ("counterparty", inp.counterparties)):
+        counts += [one(source, f"entity_{kind}", "rows_in"), one(b.entities.where(F.col("entity_kind") == kind), f"entity_{kind}", "rows_out")]
+    counts += [one(b.money_flow, "edge", "rows_in"), one(b.edges, "edge", "rows_out")]
+    stages = [f"{what}_{stream}" for what in ("dedup", "price") for stream, _, _ in sheets] + [
+        "resolve", "attach", "entity_group", "entity_company", "entity_counterparty", "edge"]
+    every = b.spark.createDataFrame([(s,) for s in stages], "stage string")
+    sides = ("rows_in", "rows_out", "quarantined", "dropped")
+    found = reduce(DataFrame.unionByName, counts).groupBy("stage").agg(*[F.sum(F.when(F.col("side") == side, F.col("n"))).alias(side) for side in sides])
+    out = every.join(found, "stage", "left").select("stage", *[F.coalesce(side, F.lit(0)).cast("bigint").alias(side) for side in sides])
+    return out.withColumn("conserved", F.col("rows_out") + F.col("quarantined") + F.col("dropped") == F.col("rows_in"))
+
+
+def money(column: str) -> Column:
+    """A sum of money in decimals: many rows add no rounding error to it."""
+    return F.sum(F.col(column).cast("decimal(38,8)")).cast("double")
 
 
 def measure_reconciliation(b) -> DataFrame:
-    """Count, volume and fee revenue: resolved facts against money flow and edges."""
-    facts = b.resolved.agg(F.count(F.lit(1)).alias("c"), F.sum("gbp_amount").alias("v")).select(
-        F.lit("facts").alias("src"), "c", "v", F.lit(None).cast("double").alias("f")
-    )
-    attached = b.priced_fees.join(
-        b.resolved.select(F.col("txn_type").alias("_tt"), F.col("fact_id").alias("_tid")),
-        (F.col("txn_type") == F.col("_tt")) & (F.col("link_id") == F.col("_tid")),
-        "left_semi",
-    ).agg(F.sum("gbp_amount").alias("f"))
-    fee_facts = attached.select(F.lit("facts").alias("src"), F.lit(None).cast("bigint").alias("c"),
-                                F.lit(None).cast("double").alias("v"), "f")
-    unatt = b.unattached_fees.agg(F.sum("gbp_amount").alias("f")).select(
-        F.lit("unattached").alias("src"), F.lit(None).cast("bigint").alias("c"),
-        F.lit(None).cast("double").alias("v"), "f")
-
-    def totals(df: DataFrame, label: str) -> DataFrame:
-        return df.agg(
-            F.sum("txn_count").alias("c"), F.sum("gbp_volume").alias("v"), F.sum("gbp_fee_revenue").alias("f")
-        ).select(F.lit(label).alias("src"), "c", "v", "f")
-
-    allm = facts.unionByName(fee_facts).unionByName(unatt).unionByName(totals(b.money_flow, "money_flow")) \
-        .unionByName(totals(b.edges, "edge"))
-    w = allm.groupBy().pivot("src", ["facts", "money_flow", "edge", "unattached"]).agg(
-        F.sum("c").alias("c"), F.sum("v").alias("v"), F.sum("f").alias("f")
-    )
+    """Count, volume and fee revenue of the resolved facts, the money flow and the edges, side by side.
 
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("double")
-
-    rows = F.array(
-        F.struct(F.lit("txn_count").alias("measure"), z("facts_c").alias("facts"), z("money_flow_c").alias("money_flow"),
-                 z("edge_c").alias("edge"), F.lit(0.0).alias("unattached")),
-        F.struct(F.lit("gbp_volume").alias("measure"), z("facts_v").alias("facts"), z("money_flow_v").alias("money_flow"),
-                 z("edge_v").alias("edge"), F.lit(0.0).alias("unattached")),
-        F.struct(F.lit("gbp_fee_revenue").alias("measure"), z("facts_f").alias("facts"),
-                 z("money_flow_f").alias("money_flow"), z("edge_f").alias("edge"), z("unattached_f").alias("unattached")),
-    )
-    out = w.select(F.explode(rows).alias("r")).select("r.*")
-    exact = F.col("measure") == "txn_count"
-    tol = F.lit(RECONCILE_TOLERANCE)
-    same = F.when(
-        exact, (F.col("facts") == F.col("money_flow")) & (F.col("facts") == F.col("edge"))
-    ).otherwise((F.abs(F.col("facts") - F.col("money_flow")) <= tol) & (F.abs(F.col("facts") - F.col("edge")) <= tol))
-    return out.withColumn("ok", same & (F.col("unattached") <= tol))
+    ``unattached`` is what priced facts without a place would add. It leaves ``ok`` alone and makes
+    ``strict_ok`` false.
+    """
+    count = lambda: F.count(F.lit(1)).cast("double")
+    keys = b.resolved.select(F.col("txn_type").alias("_tt"), F.col("fact_id").alias("_tid"))
+    attached = b.priced_fees.join(keys, (F.col("txn_type") == F.col("_tt")) & (F.col("link_id") == F.col("_tid")), "left_semi")
+    flow = (F.sum("txn_count").cast("double"), money("gbp_volume"), money("gbp_fee_revenue"))
+    sums = (("facts", b.resolved, (count(), money("gbp_amount"), None)), ("facts", attached, (None, None, money("gbp_amount"))),
+            ("money_flow", b.money_flow, flow), ("edge", b.edges, flow),
+            ("unattached", b.unresolved, (count(), money("gbp_amount"), None)), ("unattached", b.unattached_fees, (None, None, money("gbp_amount"))))
+    measures, sides = ("txn_count", "gbp_volume", "gbp_fee_revenue"), ("facts", "money_flow", "edge", "unattached")
+    parts = []
+    for side, rows, values in sums:
+        found = rows.agg(*[v.alias(m) for m, v in zip(measures, values) if v is not None])
+        parts.append(found.unpivot([], found.columns, "measure", "value").withColumn("side", F.lit(side)))
+    table = reduce(DataFrame.unionByName, parts).groupBy("measure").agg(
+        *[F.coalesce(F.sum(F.when(F.col("side") == side, F.col("value"))), F.lit(0.0)).alias(side) for side in sides])
+    allowed = F.when(F.col("measure") == "txn_count", 0.0).otherwise(RECONCILE_TOLERANCE)
+    agree = lambda side: F.abs(F.col("facts") - F.col(side)) <= allowed
+    return table.withColumn("ok", agree("money_flow") & agree("edge")).withColumn(
+        "strict_ok", F.col("ok") & (F.abs("unattached") <= RECONCILE_TOLERANCE))
 
 
 def quarantine_ledger(b) -> DataFrame:
@@ -229,51 +172,39 @@ def quarantine_ledger(b) -> DataFrame:
     )
 
 
-def graph_integrity(b) -> DataFrame:
-    """Violations of the node and edge rules of the network (0 everywhere when clean)."""
-    cands = node_candidates(b.entities)
-    ends = edge_endpoints(b.money_flow)
-    nodes = cands.join(ends, "node_id", "left_semi")
-    edges = graph_edges(b.money_flow, b.inputs.companies, strict=False)
-
+def graph_integrity(nodes: DataFrame, edges: DataFrame, entities: DataFrame) -> DataFrame:
+    """Violations of the node and edge rules, counted on the network as it stands (0 everywhere when clean)."""
     def check(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(F.lit(name).alias("check"),
-                                                                                   "violations")
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(F.lit(name).alias("check"), "violations")
 
-    endpoint_without_node = ends.join(cands.select("node_id"), "node_id", "left_anti")
-    duplicate_node = nodes.groupBy("node_id").count().where(F.col("count") > 1)
-    node_without_edge = nodes.join(ends, "node_id", "left_anti")
-    no_name = edges.where(F.col("focal_company_name").isNull())
+    ends = edges.select(F.explode(F.array("source_node_id", "target_node_id")).alias("node_id")).distinct()
+    ids = nodes.select(F.col("node_id").alias("_n")).distinct()
+    ends_of_nodes = ends.select(F.col("node_id").alias("_n"))
     inflow = F.col("direction") == "inflow"
-    wrong = edges.where(
-        (inflow & (~F.col("source_node_id").eqNullSafe(F.col("counterpart_id"))
-                   | ~F.col("target_node_id").eqNullSafe(F.col("focal_group_id"))))
-        | (~inflow & (~F.col("source_node_id").eqNullSafe(F.col("focal_group_id"))
-                      | ~F.col("target_node_id").eqNullSafe(F.col("counterpart_id"))))
-    )
-    groups = b.entities.where(F.col("entity_kind") == "group").select("entity_id").distinct()
-    diamonds = b.entities.where((F.col("entity_kind") == "counterparty") & F.col("is_standalone")).select(
-        "entity_id").distinct()
-    collision = groups.join(diamonds, "entity_id")
-    return (
-        check("endpoint_without_node", endpoint_without_node)
-        .unionByName(check("duplicate_node", duplicate_node))
-        .unionByName(check("node_without_edge", node_without_edge))
-        .unionByName(check("edge_without_company_name", no_name))
-        .unionByName(check("wrong_orientation", wrong))
-        .unionByName(check("id_collision", collision))
-    )
+    runs = lambda source, target: F.col("source_node_id").eqNullSafe(F.col(source)) & F.col("target_node_id").eqNullSafe(F.col(target))
+    right = F.when(inflow, runs("counterpart_id", "focal_group_id")).otherwise(runs("focal_group_id", "counterpart_id"))
+    kind = lambda is_kind: entities.where(is_kind).select("entity_id").distinct()
+    groups = kind(F.col("entity_kind") == "group")
+    alone = kind((F.col("entity_kind") == "counterparty") & F.col("is_standalone"))
+    return reduce(DataFrame.unionByName, [
+        check("endpoint_without_node", ends.join(ids, F.col("node_id").eqNullSafe(F.col("_n")), "left_anti")),
+        check("duplicate_node", nodes.groupBy("node_id").count().where("count > 1")),
+        check("node_without_edge", nodes.join(ends_of_nodes, F.col("node_id").eqNullSafe(F.col("_n")), "left_anti")),
+        check("edge_without_company_name", edges.where(F.col("focal_company_name").isNull())),
+        check("wrong_orientation", edges.where(~right)),
+        check("id_collision", groups.join(alone, "entity_id")),
+    ])
 
 
 def drill_reconciliation(edges: DataFrame) -> DataFrame:
     """Per focal group: its total against the sum over its companies, and companies shared with other groups."""
-    per_company = edges.groupBy("focal_group_id", "focal_company_id").agg(F.sum("gbp_volume").alias("v"))
+    per_company = edges.groupBy("focal_group_id", "focal_company_id").agg(F.sum(F.col("gbp_volume").cast("decimal(38,8)")).alias("v"))
     groups_of_company = per_company.groupBy("focal_company_id").agg(
         F.countDistinct("focal_group_id").alias("_groups"))
     flagged = per_company.join(groups_of_company, "focal_company_id")
-    per_group = edges.groupBy("focal_group_id").agg(F.sum("gbp_volume").alias("group_gbp_volume"))
+    per_group = edges.groupBy("focal_group_id").agg(money("gbp_volume").alias("group_gbp_volume"))
     comp = flagged.groupBy("focal_group_id").agg(
-        F.sum("v").alias("companies_gbp_volume"), F.count_if(F.col("_groups") > 1).alias("shared_companies")
+        F.sum("v").cast("double").alias("companies_gbp_volume"), F.count_if(F.col("_groups") > 1).alias("shared_companies")
     )
     out = per_group.join(comp, "focal_group_id", "left")
     return out.select(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.functions.columns import zero_if_null
+from tideway.operators.quality import CheckFailed, drill_reconciliation
 
 MEASURES = ["gbp_volume", "txn_count", "gbp_fee_revenue"]
 STAR_KEYS = ["focal_group_id", "source_node_id", "target_node_id", "direction", "counterpart_id"]
@@ -228,3 +229,48 @@ def drill_by_month(group_edges: DataFrame) -> DataFrame:
     return per_month.join(ranks, "focal_company_id").select(
         "focal_company_id", "focal_company_name", "month", "gbp_volume", "txn_count", "company_rank"
     )
+
+
+def checked_drill(edges: DataFrame, focal_group_id: str | None) -> DataFrame:
+    """``drill_by_month`` of one group; fails if its companies do not add up to it, or belong to others too.
+
+    ``edges`` holds those of all groups, or a shared company could not be seen.
+    """
+    own = F.col("focal_group_id").eqNullSafe(F.lit(focal_group_id))
+    bad = drill_reconciliation(edges).where(own & ~F.col("ok")).first()
+    if bad:
+        raise CheckFailed(f"the drill does not reconcile: {bad.asDict()}")
+    return drill_by_month(edges.where(own))
+
+
+def intergroup_books(edges: DataFrame) -> DataFrame:
+    """What the paying and the receiving group each booked for money between them, month by month.
+
+    ``edges`` are those between groups. An outflow is the payer's entry, an inflow the receiver's.
+    """
+    paid, booked = F.col("direction") == "outflow", {"volume": "gbp_volume", "count": "txn_count"}
+    sides = {"payer": paid, "receiver": ~paid}
+    sums = [F.coalesce(F.sum(F.when(side, F.col(column))), F.lit(0)).alias(f"{who}_{what}") for who, side in sides.items() for what, column in booked.items()]
+    return edges.groupBy(F.col("source_node_id").alias("payer_group_id"), F.col("target_node_id").alias("receiver_group_id"), "month").agg(
+        *sums).withColumn("difference", F.col("payer_volume") - F.col("receiver_volume"))
+
+
+def relationship_changes(flows: DataFrame) -> DataFrame:
+    """Which counterparts of a group are new, kept, lost or back in each calendar month.
+
+    A relationship has a row for every month in which it is active, and for the month after its last
+    active one unless the flows end before.
+    """
+    keys = ["focal_group_id", "counterpart_id"]
+    active = flows.groupBy(*keys, "month").agg(F.sum("gbp_volume").alias("gbp_volume"))
+    order = Window.partitionBy(*keys).orderBy("month")
+    before, after = F.lag("month").over(order), F.lead("month").over(order)
+    follows = before == F.add_months("month", -1)
+    change = F.when(F.isnull(before), F.lit("new")).when(follows, F.lit("kept")).otherwise(F.lit("returned"))
+    volume = F.col("gbp_volume")
+    seen = active.select(*keys, "month", change.alias("change"), volume, F.when(follows, F.lag("gbp_volume").over(order)).otherwise(F.lit(0.0)).alias("previous_volume"),
+                         (F.isnull(after) | (after > F.add_months("month", 1))).alias("stops"))
+    last = flows.agg(F.max("month")).first()[0]
+    lost = seen.where(F.col("stops") & (F.col("month") < F.lit(last))).select(
+        *keys, F.add_months("month", 1).alias("month"), F.lit("lost").alias("change"), F.lit(0.0).alias("gbp_volume"), volume.alias("previous_volume"))
+    return seen.drop("stops").unionByName(lost)

@@ -19,6 +19,7 @@ from tideway.operators import entities as ent
 from tideway.operators import facts as fct
 from tideway.operators import flows as flw
 from tideway.operators import graph as grf
+from tideway.operators import ledger as ldg
 from tideway.operators import pricing as prc
 from tideway.operators import rates as rts
 from tideway.session import new_run_dir
@@ -157,7 +158,7 @@ class Build:
     # -- flows -------------------------------------------------------------------------
     @cached_property
     def resolution(self) -> DataFrame:
-        return flw.resolve_transactions(self.priced_transactions, self.inputs.companies, self.counterparties)
+        return self._stage("resolution", flw.resolve_transactions(self.priced_transactions, self.inputs.companies, self.counterparties))
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -179,6 +180,12 @@ class Build:
     def money_flow(self) -> DataFrame:
         return self._stage("money_flow", flw.money_flow(self.resolved, self.priced_fees))
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """Every fact with its outcome and the money-flow row in which it counts."""
+        again = ldg.replays(self.inputs.deposits, self.inputs.withdrawals, self.inputs.fees)
+        return ldg.fact_ledger(self.quarantined, self.resolution, self.priced_fees, again)
+
     # -- graph -------------------------------------------------------------------------
     @cached_property
     def endpoints(self) -> DataFrame:
@@ -194,3 +201,12 @@ class Build:
     @cached_property
     def edges(self) -> DataFrame:
         return self._stage("edges", grf.graph_edges(self.money_flow, self.inputs.companies))
+
+    @cached_property
+    def drawn_nodes(self) -> DataFrame:
+        """The nodes as they come out, for checks that count violations instead of failing on the first."""
+        return grf.graph_nodes(self.entities, self.money_flow, strict=False)
+
+    @cached_property
+    def drawn_edges(self) -> DataFrame:
+        return grf.graph_edges(self.money_flow, self.inputs.companies, strict=False)

@@ -22,11 +22,12 @@ from tideway.operators import quality as qa
 from tideway.operators import ranking as rk
 from tideway.operators import views as vw
 from tideway.operators.facts import stacked_transactions
-from tideway.operators.pricing import AMOUNT_MISSING, FX_REASONS
+from tideway.operators.pricing import AMOUNT_MISSING, FEE_UNATTACHED, FX_REASONS
 from tideway.plans import warehouse as wh
 from tideway.plans.build import Build
 from tideway.session import new_run_dir
 from tideway.sources.conform import conform, consolidate
+from tideway.sources.stored import Store
 
 DEFAULT_SLICE_MONTH = "2025-10"
 _DEFAULT = object()
@@ -41,6 +42,15 @@ def _b(spark: SparkSession, root: str, materialize: tuple[str, ...] = ()) -> Bui
     return Build(spark, root, materialize=materialize)
 
 
+def _written(spark: SparkSession, job: str, partition_by: tuple[str, ...] = (), **tables: DataFrame) -> Store:
+    """The tables of one job, written to a fresh folder under the shared one and published together."""
+    store = Store(spark, new_run_dir(spark, job))
+    for name, rows in tables.items():
+        store.write(name, rows, partition_by)
+    store.publish()
+    return store
+
+
 def _scalar(df: DataFrame, column: str):
     """One value of a one-row result (a chosen group or company id)."""
     row = df.select(column).first()
@@ -86,15 +96,17 @@ def fx_reason(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gbp_convert(spark: SparkSession, root: str) -> DataFrame:
-    """Priced facts with gbp_amount = amount × rate, unrounded."""
-    return _b(spark, root).priced.select("stream", "fact_id", "txn_type", "link_id", "currency", "amount",
-                                         "instant_ms", "month", "fx_rate_id", "fx_rate", "gbp_amount")
+    """Priced facts with gbp_amount = amount × rate, unrounded; written with one partition per stream."""
+    priced = _b(spark, root).priced.select("stream", "fact_id", "txn_type", "link_id", "currency", "amount",
+                                           "instant_ms", "month", "fx_rate_id", "fx_rate", "gbp_amount")
+    return _written(spark, "priced", ("stream",), priced=priced).table("priced")
 
 
 def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
-    """Facts that cannot be priced, with one reason each."""
-    return _b(spark, root).quarantined.select("stream", "fact_id", "txn_type", "link_id", "currency", "amount",
+    """Facts that cannot be priced, with one reason each; written with one partition per stream."""
+    held = _b(spark, root).quarantined.select("stream", "fact_id", "txn_type", "link_id", "currency", "amount",
                                               "instant_ms", "quarantine_reason")
+    return _written(spark, "quarantine", ("stream",), quarantine=held).table("quarantine")
 
 
 def fact_rate_attach(spark: SparkSession, root: str) -> DataFrame:
@@ -132,20 +144,36 @@ def entity_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_resolve(spark: SparkSession, root: str) -> DataFrame:
-    """Priced transactions with focal group, focal company and counterpart."""
-    return _b(spark, root).resolved.select(
+    """Priced transactions with focal group, focal company and counterpart.
+
+    Those that lack one go to a quarantine table with the reason.
+    """
+    b = _b(spark, root, ("resolution",))
+    _written(spark, "unresolved", quarantine=b.unresolved.withColumnRenamed("resolve_reason", "quarantine_reason"))
+    return b.resolved.select(
         "txn_type", F.col("fact_id").alias("transaction_id"), "direction", "month", "gbp_amount", "focal_group_id",
         "focal_company_id", "counterpart_id", "counterpart_is_group")
 
 
 def fee_attach(spark: SparkSession, root: str) -> DataFrame:
-    """Per resolved transaction: its priced fees' count and GBP total."""
-    return _b(spark, root).fee_attach
+    """Per resolved transaction: its priced fees' count and GBP total; fees without one go to a quarantine table."""
+    b = _b(spark, root, ("reasoned", "resolution"))
+    _written(spark, "unattached", quarantine=b.unattached_fees.withColumn("quarantine_reason", F.lit(FEE_UNATTACHED)))
+    return b.fee_attach
 
 
 def money_flow(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly GBP volume, count and fee revenue per focal group, company, counterpart and direction."""
-    return _b(spark, root).money_flow
+    """Monthly GBP volume, count and fee revenue per focal group, company, counterpart and direction.
+
+    Written by month; fails unless counts and sums agree with the facts behind them.
+    """
+    b = _b(spark, root, ("reasoned", "resolution"))
+    flows = _written(spark, "money-flow", ("month",), money_flow=b.money_flow).table("money_flow")
+    totals = flows.agg(F.sum("txn_count"), qa.money("gbp_volume"), qa.money("gbp_fee_revenue")).first()
+    facts = (*b.resolved.agg(F.count(F.lit(1)), qa.money("gbp_amount")).first(), *b.fee_attach.agg(qa.money("fee_gbp")).first())
+    if any(abs((a or 0) - (b or 0)) > qa.RECONCILE_TOLERANCE for a, b in zip(totals, facts)):
+        raise qa.CheckFailed(f"the money flow holds {tuple(totals)}, its facts {facts} (count, volume, fees)")
+    return flows
 
 
 def provenance_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -154,17 +182,24 @@ def provenance_tags(spark: SparkSession, root: str) -> DataFrame:
     return flw.provenance_tags(b.entities, b.money_flow)
 
 
+def fact_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction and fee: kept or held back, why, at which rate, and where it counts."""
+    return _b(spark, root, ("reasoned", "resolution")).ledger
+
+
 # -- graph -------------------------------------------------------------------------------
 def edge_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return _b(spark, root).endpoints
 
 
 def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return _b(spark, root).nodes
+    """The groups and standalone counterparties that take part in some flow, written as a table."""
+    return _written(spark, "nodes", node=_b(spark, root).nodes).table("node")
 
 
 def graph_edges(spark: SparkSession, root: str) -> DataFrame:
-    return _b(spark, root).edges
+    """Every flow as a directed edge, written by month."""
+    return _written(spark, "edges", ("month",), edge=_b(spark, root).edges).table("edge")
 
 
 def group_to_group(spark: SparkSession, root: str) -> DataFrame:
@@ -173,6 +208,16 @@ def group_to_group(spark: SparkSession, root: str) -> DataFrame:
                     "counterpart_id", "month", "gbp_volume", "txn_count", "gbp_fee_revenue")
 
 
+def intergroup_books(spark: SparkSession, root: str) -> DataFrame:
+    """Payers' and receivers' books for money between groups, month by month."""
+    return vw.intergroup_books(grf.group_to_group(_b(spark, root).edges))
+
+
+def relationship_changes(spark: SparkSession, root: str) -> DataFrame:
+    """New, kept, lost and returned counterparts of each group, month by month."""
+    return vw.relationship_changes(_b(spark, root, ("money_flow",)).money_flow)
+
+
 # -- views -------------------------------------------------------------------------------
 def period_slice(spark: SparkSession, root: str, focal_group_id: str | None = None, month=_DEFAULT,
                  year: int | None = None) -> DataFrame:
@@ -349,7 +394,8 @@ def quarantine_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_integrity(spark: SparkSession, root: str) -> DataFrame:
-    return qa.graph_integrity(_b(spark, root, CHECKS))
+    b = _b(spark, root, CHECKS)
+    return qa.graph_integrity(b.drawn_nodes, b.drawn_edges, b.entities)
 
 
 def drill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -445,9 +491,12 @@ def group_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attribute_widen(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes of companies and groups, one row per value; also written as one wide table for each kind."""
     i = _b(spark, root).inputs
-    return ent.attribute_cells(i.companies, "company", "dcId").unionByName(
-        ent.attribute_cells(i.corporate_groups, "group", "groupId"))
+    company, group = ent.attribute_cells(i.companies, "company", "dcId"), ent.attribute_cells(i.corporate_groups, "group", "groupId")
+    _written(spark, "attributes", company=ent.widen(ent.company_flatten(i.companies), company, "dc_id"),
+             corporate_group=ent.widen(ent.group_flatten(i.corporate_groups), group, "group_id"))
+    return company.unionByName(group)
 
 
 def conform_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -511,12 +560,7 @@ def drill_report(spark: SparkSession, root: str, focal_group_id: str | None = No
     b = _b(spark, root, NETWORK)
     if focal_group_id is None:
         focal_group_id = _scalar(rk.widest_focal_group(b.edges), "focal_group_id")
-    g_edges = b.edges.where(F.col("focal_group_id") == F.lit(focal_group_id))
-    check = qa.drill_reconciliation(g_edges)
-    check = fail_when(check, ~F.col("ok"), F.concat(F.lit("drill does not reconcile for group "),
-                                                    F.col("focal_group_id")))
-    report = vw.drill_by_month(g_edges).withColumn("focal_group_id", F.lit(focal_group_id))
-    return report.join(check.select("focal_group_id"), "focal_group_id", "left_semi").drop("focal_group_id")
+    return vw.checked_drill(b.edges, focal_group_id)
 
 
 def source_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -567,11 +611,18 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     return wh.build_warehouse(spark, root, new_run_dir(spark, "warehouse"))
 
 
+def strict_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build in strict mode into a fresh folder; returns the priced facts that it rejects."""
+    return wh.strict_build(spark, root, new_run_dir(spark, "warehouse"))
+
+
 def month_partition_land(spark: SparkSession, root: str) -> DataFrame:
     """Land both sheets' raw rows by stream and month of tx_date; returns rows per partition."""
     i = _b(spark, root).inputs
-    return wh.land_months(stacked_transactions(i.deposits, i.withdrawals),
-                          os.path.join(new_run_dir(spark, "landing"), "raw", "transactions"))
+    store = Store(spark, new_run_dir(spark, "landing"))
+    rows = wh.land_months(stacked_transactions(i.deposits, i.withdrawals), store, whole=True)
+    store.publish()
+    return rows
 
 
 def month_repair(spark: SparkSession, root: str, month: str = "2025-11") -> DataFrame:

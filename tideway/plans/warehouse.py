@@ -1,6 +1,6 @@
-"""Building the warehouse: every layer written as Parquet, checks before landing and publishing.
+"""Building the warehouse: every layer written as Parquet, checks before anything is published.
 
-Layout under the warehouse folder (each a Parquet table):
+Tables of the store under the warehouse folder:
 
     checks/{schema_contract,period_contract,unique_keys,declared_counts}
     raw/transactions            partitioned by stream, month (rows unchanged)
@@ -9,20 +9,21 @@ Layout under the warehouse folder (each a Parquet table):
     core/fx_reason              partitioned by stream
     shape/{company,corporate_group}   widened attributes
     shape/priced                partitioned by stream (deposit, withdrawal, fee) and month
+    shape/resolution            partitioned by month; priced transactions with their place in the network, or why they have none
     shape/quarantine            partitioned by stream and month, one reason per row
     data_mart/{entity,money_flow(month)}
     curated/{node,edge(month)}
-    report/{stage_report,measure_reconciliation,graph_integrity}
+    report/{unplaced,stage_report,measure_reconciliation,graph_integrity}
 
-A full build overwrites whole tables, so a rerun leaves the same rows. A month
-repair overwrites only that month's partitions (dynamic partition overwrite).
-Each written stage is read back for the next, which also cuts the lineage.
+A build writes whole tables and publishes them together once all checks have passed; a build that
+fails leaves the last one as it was. A month repair replaces only that month's partitions. Each
+written stage is read back for the next, which also cuts the lineage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +34,20 @@ from tideway.operators import quality as qa
 from tideway.operators.facts import stacked_transactions
 from tideway.operators.graph import EDGE_COLUMNS
 from tideway.operators.pricing import FEE_UNATTACHED
+from tideway.operators.quality import CheckFailed
 from tideway.plans.build import Build
 from tideway.sources.conform import conform, consolidate
 from tideway.sources.inputs import Inputs
-from tideway.sources.stored import replace_partitions, write_table
+from tideway.sources.stored import Store
 
+log = logging.getLogger(__name__)
 
 FLOW_COLUMNS = ("focal_group_id", "focal_company_id", "counterpart_id", "counterpart_is_group", "direction", "month",
                 "gbp_volume", "txn_count", "gbp_fee_revenue", "source")
 
 
-class CheckFailed(RuntimeError):
-    """A data-quality check did not pass; the build stops before publishing."""
+class UnplacedFacts(CheckFailed):
+    """A strict build found priced facts that no money flow can hold."""
 
 
 def _require(rows, ok, what: str) -> None:
@@ -53,12 +56,12 @@ def _require(rows, ok, what: str) -> None:
         raise CheckFailed(f"{what} failed: {bad[:5]}")
 
 
-def land_months(stacked: DataFrame, path: str, months=qa.DEFAULT_PERIOD, whole: bool = False) -> DataFrame:
+def land_months(stacked: DataFrame, store: Store, months=qa.DEFAULT_PERIOD, whole: bool = False) -> DataFrame:
     """Write raw transaction rows unchanged, partitioned by stream and month of tx_date.
 
     ``whole`` replaces the table; else only ``months`` are replaced, and those without rows
-    become empty. A row without a date or
-    outside the period fails the job. Returns rows per (stream, month).
+    become empty. A row without a date or outside the period fails the job. Returns rows per
+    (stream, month).
     """
     m = month_start("tx_date")
     bad = F.col("tx_date").isNull() | ~m.isin(list(months))
@@ -66,28 +69,26 @@ def land_months(stacked: DataFrame, path: str, months=qa.DEFAULT_PERIOD, whole:
                                             F.coalesce(F.col("transaction_id"), F.lit("null"))))
     landed = rows.drop("txn_type", "direction").withColumn("month", m)
     parts = ("stream", "month")
-    back = write_table(landed, path, parts) if whole else replace_partitions(landed, path, parts, F.col("month").isin(list(months)))
+    back = store.write("raw/transactions", landed, parts) if whole else store.replace("raw/transactions", landed, parts, F.col("month").isin(list(months)))
     return back.groupBy("stream", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def read_landed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_landed(store: Store) -> tuple[DataFrame, DataFrame]:
     """The landed raw partitions as the two sheets (partition columns dropped)."""
-    landed = spark.read.parquet(path)
-    cols = [c for c in landed.columns if c not in ("stream", "month")]
-    dep = landed.where(F.col("stream") == "deposit").select(*cols)
-    wd = landed.where(F.col("stream") == "withdrawal").select(*cols)
-    return dep, wd
+    landed = store.table("raw/transactions")
+    sheet = lambda stream: landed.where(F.col("stream") == stream).drop("stream", "month")
+    return sheet("deposit"), sheet("withdrawal")
 
 
-def pre_landing_checks(spark: SparkSession, inputs: Inputs, out: str) -> None:
+def pre_landing_checks(inputs: Inputs, store: Store) -> None:
     """Schema, period, key-uniqueness and declared-count checks, written and enforced."""
-    schema = write_table(qa.schema_contract(spark, inputs), f"{out}/checks/schema_contract")
+    schema = store.write("checks/schema_contract", qa.schema_contract(store.spark, inputs))
     _require(schema.collect(), lambda r: r["ok"], "schema_contract")
-    period = write_table(qa.period_contract(inputs.deposits, inputs.withdrawals), f"{out}/checks/period_contract")
+    period = store.write("checks/period_contract", qa.period_contract(inputs.deposits, inputs.withdrawals))
     _require(period.collect(), lambda r: r["missing_date"] == 0 and r["out_of_period"] == 0, "period_contract")
-    keys = write_table(qa.unique_keys(inputs.deposits, inputs.withdrawals, inputs.fees), f"{out}/checks/unique_keys")
+    keys = store.write("checks/unique_keys", qa.unique_keys(inputs.deposits, inputs.withdrawals, inputs.fees))
     _require(keys.where("distinct_rows > 1").limit(5).collect(), lambda r: False, "unique_keys")
-    write_table(qa.declared_counts(inputs), f"{out}/checks/declared_counts")
+    store.write("checks/declared_counts", qa.declared_counts(inputs))
 
 
 QUARANTINE_COLUMNS = ("stream", "fact_id", "txn_type", "link_id", "currency", "amount", "instant_ms", "month",
@@ -96,13 +97,13 @@ QUARANTINE_COLUMNS = ("stream", "fact_id", "txn_type", "link_id", "currency", "a
 
 def unplaced_facts(b: Build) -> DataFrame:
     """Priced facts that no flow can hold: unresolved transactions and unattached fees."""
-    return b.unresolved.select(*QUARANTINE_COLUMNS, F.col("resolve_reason").alias("quarantine_reason")).unionByName(
-        b.unattached_fees.select(*QUARANTINE_COLUMNS, F.lit(FEE_UNATTACHED).alias("quarantine_reason")))
+    return b.unresolved.select(*QUARANTINE_COLUMNS, F.col("resolve_reason").alias("quarantine_reason"), "gbp_amount").unionByName(
+        b.unattached_fees.select(*QUARANTINE_COLUMNS, F.lit(FEE_UNATTACHED).alias("quarantine_reason"), "gbp_amount"))
 
 
 def held_facts(b: Build) -> DataFrame:
     """Every held-back fact with one reason: FX or amount, unresolved, or unattached."""
-    return b.quarantined.select(*QUARANTINE_COLUMNS, "quarantine_reason").unionByName(unplaced_facts(b))
+    return b.quarantined.select(*QUARANTINE_COLUMNS, "quarantine_reason").unionByName(unplaced_facts(b).drop("gbp_amount"))
 
 
 def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = False,
@@ -114,83 +115,96 @@ def build_warehouse(spark: SparkSession, root: str, out: str, strict: bool = Fal
     inputs (for example a rate feed as it stood at an earlier time).
     """
     inputs = inputs or Inputs(spark, root)
-    pre_landing_checks(spark, inputs, out)
-
-    land_months(stacked_transactions(inputs.deposits, inputs.withdrawals), f"{out}/raw/transactions", whole=True)
-    dep, wd = read_landed(spark, f"{out}/raw/transactions")
-    write_table(consolidate(dep, wd), f"{out}/live/transactions")
-    write_table(conform(inputs.fees, "fees"), f"{out}/live/fees")
-    write_table(conform(inputs.counterparties, "counterparties"), f"{out}/live/counterparties")
-
-    landed = Inputs(spark, root)
-    for name in ("fees", "counterparties", "companies", "corporate_groups", "json_exports", "rate_feeds",
-                 "rate_points"):
-        landed.seed(name, inputs.table(name))
-    landed.seed("deposits", dep)
-    landed.seed("withdrawals", wd)
+    store = Store(spark, out)
+    pre_landing_checks(inputs, store)
+
+    land_months(stacked_transactions(inputs.deposits, inputs.withdrawals), store, whole=True)
+    dep, wd = read_landed(store)
+    store.write("live/transactions", consolidate(dep, wd))
+    store.write("live/fees", conform(inputs.fees, "fees"))
+    store.write("live/counterparties", conform(inputs.counterparties, "counterparties"))
+
+    landed = inputs.with_tables(deposits=dep, withdrawals=wd)
     b = Build(spark, root, strict=strict, inputs=landed)
 
-    companies = write_table(ent.company_flatten(inputs.companies), f"{out}/core/company")
-    groups = write_table(ent.group_flatten(inputs.corporate_groups), f"{out}/core/corporate_group")
-    write_table(b.rate_dimension, f"{out}/core/exchange_rate")
-    b.provide("reasoned", write_table(b.reasoned, f"{out}/core/fx_reason", ("stream",)))
-
-    write_table(ent.widen(companies, ent.attribute_cells(inputs.companies, "company", "dcId"), "dc_id"),
-           f"{out}/shape/company")
-    write_table(ent.widen(groups, ent.attribute_cells(inputs.corporate_groups, "group", "groupId"), "group_id"),
-           f"{out}/shape/corporate_group")
-    b.provide("priced", write_table(b.priced, f"{out}/shape/priced", ("stream", "month")))
-    write_table(held_facts(b), f"{out}/shape/quarantine", ("stream", "month"))
-
-    write_table(ent.checked_entity_dimension(b.entities, inputs.corporate_groups, inputs.companies,
-                                        inputs.counterparties), f"{out}/data_mart/entity")
-    flows = write_table(b.money_flow, f"{out}/data_mart/money_flow", ("month",))
+    companies = store.write("core/company", ent.company_flatten(inputs.companies))
+    groups = store.write("core/corporate_group", ent.group_flatten(inputs.corporate_groups))
+    store.write("core/exchange_rate", b.rate_dimension)
+    b.provide("reasoned", store.write("core/fx_reason", b.reasoned, ("stream",)))
+
+    store.write("shape/company", ent.widen(companies, ent.attribute_cells(inputs.companies, "company", "dcId"), "dc_id"))
+    store.write("shape/corporate_group", ent.widen(groups, ent.attribute_cells(inputs.corporate_groups, "group", "groupId"), "group_id"))
+    b.provide("priced", store.write("shape/priced", b.priced, ("stream", "month")))
+    b.provide("resolution", store.write("shape/resolution", b.resolution, ("month",)))
+    unplaced = store.write("report/unplaced", unplaced_facts(b))
+    b.provide("unattached_fees", unplaced.where(F.col("stream") == "fee"))
+    store.write("shape/quarantine", held_facts(b), ("stream", "month"))
+
+    b.provide("entities", store.write("data_mart/entity", ent.checked_entity_dimension(
+        b.entities, inputs.corporate_groups, inputs.companies, inputs.counterparties)))
+    flows = store.write("data_mart/money_flow", b.money_flow, ("month",))
     b.provide("money_flow", flows)
     grain = flows.groupBy("focal_group_id", "focal_company_id", "counterpart_id", "direction", "month").count()
     _require(grain.where("count > 1").limit(5).collect(), lambda r: False, "money-flow grain")
+    b.provide("nodes", store.write("curated/node", b.drawn_nodes))
+    b.provide("edges", store.write("curated/edge", b.drawn_edges, ("month",)))
 
-    report = write_table(qa.row_conservation(b), f"{out}/report/stage_report")
+    report = store.write("report/stage_report", qa.row_conservation(b))
     _require(report.collect(), lambda r: r["conserved"], "row_conservation")
-    recon = write_table(qa.measure_reconciliation(b), f"{out}/report/measure_reconciliation")
-    # Unattached fees may lower the fee revenue unless the build is strict; nothing else may differ.
-    _require(recon.collect(), lambda r: r["ok"] or not strict and r["measure"] == "gbp_fee_revenue", "measure_reconciliation")
-    integrity = write_table(qa.graph_integrity(b), f"{out}/report/graph_integrity")
+    recon = store.write("report/measure_reconciliation", qa.measure_reconciliation(b)).collect()
+    _require(recon, lambda r: r["ok"], "measure_reconciliation")
+    integrity = store.write("report/graph_integrity", qa.graph_integrity(b.nodes, b.edges, b.entities))
     _require(integrity.collect(), lambda r: r["violations"] == 0, "graph_integrity")
+    if strict and not all(r["strict_ok"] for r in recon):
+        store.publish("report/unplaced", "report/measure_reconciliation")
+        counts = unplaced.groupBy("quarantine_reason").count().orderBy("quarantine_reason").collect()
+        raise UnplacedFacts("the strict build failed on priced facts without a place: " + ", ".join(f"{n} {reason}" for reason, n in counts))
+
+    store.publish()
+    return store.table("curated/edge").select(*EDGE_COLUMNS)
 
-    write_table(b.nodes, f"{out}/curated/node")
-    return write_table(b.edges, f"{out}/curated/edge", ("month",)).select(*EDGE_COLUMNS)
+
+def strict_build(spark: SparkSession, root: str, out: str, inputs: Inputs | None = None) -> DataFrame:
+    """A build that fails if any priced fact misses the money flow; returns the facts it rejects.
+
+    Whether it fails or not, the rejected facts are listed (stream, fact_id, reason, gbp_amount);
+    if it fails, the reasons are logged and the nodes and edges of the last build stay.
+    """
+    try:
+        build_warehouse(spark, root, out, strict=True, inputs=inputs)
+    except UnplacedFacts as failure:
+        log.error("%s", failure)
+    return Store(spark, out).table("report/unplaced").select("stream", "fact_id", F.col("quarantine_reason").alias("reason"), "gbp_amount")
 
 
-def repair_month(spark: SparkSession, root: str, out: str, month) -> DataFrame:
-    """Rebuild one month (raw partition, priced and quarantined transactions, flows, edges) alone.
+def repair_month(spark: SparkSession, root: str, out: str, month, inputs: Inputs | None = None) -> DataFrame:
+    """Rebuild one month (raw partition, priced and quarantined facts, flows, edges) alone.
 
-    Fees count in the month of their transaction, whatever their own date. Other months'
-    partitions are left as they are; running it twice gives the same tables.
+    Fees count in the month of their transaction, whatever their own date; their prices are
+    replaced too. Other months are left as they are; running it twice gives the same tables.
     """
     first = month if isinstance(month, dt.date) else dt.date.fromisoformat(f"{str(month)[:7]}-01")
-    inputs = Inputs(spark, root)
+    inputs, store = inputs or Inputs(spark, root), Store(spark, out)
     in_month = month_start("tx_date") == F.lit(first)
     stacked = stacked_transactions(inputs.deposits.where(in_month), inputs.withdrawals.where(in_month))
-    land_months(stacked, f"{out}/raw/transactions", months=(first,))
-    dep, wd = read_landed(spark, f"{out}/raw/transactions")
-    landed = Inputs(spark, root)
-    landed.seed("deposits", dep.where(in_month))
-    landed.seed("withdrawals", wd.where(in_month))
+    land_months(stacked, store, months=(first,))
+    dep, wd = read_landed(store)
     # Only fees of this month's transactions can change it: price just those.
     keys = stacked.select(F.col("txn_type").alias("_tt"), F.col("transaction_id").alias("_tid")).distinct()
-    fees = inputs.fees.join(keys, (F.col("fee_type") == F.col("_tt")) & (F.col("link_id") == F.col("_tid")),
-                            "left_semi")
-    landed.seed("fees", fees)
-    b = Build(spark, root, inputs=landed)
-    txn_streams = F.col("stream").isin("deposit", "withdrawal")
-    scope = F.col("month") == F.lit(first)
-    replace_partitions(b.priced.where(txn_streams), f"{out}/shape/priced", ("stream", "month"), txn_streams & scope)
-    replace_partitions(held_facts(b).where(txn_streams), f"{out}/shape/quarantine", ("stream", "month"), txn_streams & scope)
-    flows = replace_partitions(b.money_flow, os.path.join(out, "data_mart", "money_flow"), ("month",), scope)
+    of_month = lambda fees, kind: fees.join(keys, (F.col(kind) == F.col("_tt")) & (F.col("link_id") == F.col("_tid")), "left_semi")
+    b = Build(spark, root, inputs=inputs.with_tables(
+        deposits=dep.where(in_month), withdrawals=wd.where(in_month), fees=of_month(inputs.fees, "fee_type")))
+    fee, scope = F.col("stream") == "fee", F.col("month") == F.lit(first)
+    for name, rows in (("shape/priced", b.priced), ("shape/quarantine", held_facts(b))):
+        fees = store.table(name).where(fee)
+        others = fees.join(of_month(fees, "txn_type").select("fact_id"), "fact_id", "left_anti")
+        store.replace(name, rows.unionByName(others.select(rows.columns)), ("stream", "month"), fee | scope)
+    store.replace("shape/resolution", b.resolution, ("month",), scope)
+    flows = store.replace("data_mart/money_flow", b.money_flow, ("month",), scope)
     b.provide("money_flow", flows.where(scope))
-    replace_partitions(b.edges, os.path.join(out, "curated", "edge"), ("month",), scope)
-    flows = spark.read.parquet(os.path.join(out, "data_mart", "money_flow"))
-    return flows.where(F.col("month") == F.lit(first)).select(*FLOW_COLUMNS)
+    store.replace("curated/edge", b.edges, ("month",), scope)
+    store.publish()
+    return flows.where(scope).select(*FLOW_COLUMNS)
 
 
 def month_rows(priced: DataFrame, months: list) -> DataFrame:
@@ -206,14 +220,13 @@ def month_rows(priced: DataFrame, months: list) -> DataFrame:
     return txns.unionByName(fees)
 
 
-def refresh_months(spark: SparkSession, root: str, out: str, months: list) -> None:
-    """Recompute money flow and edges of ``months`` from the stored priced facts; overwrite those partitions."""
+def refresh_months(root: str, store: Store, months: list, inputs: Inputs | None = None) -> None:
+    """Recompute money flow and edges of ``months`` from the store's priced facts; only those partitions change."""
     if not months:
         return
-    priced = spark.read.parquet(f"{out}/shape/priced")
-    b = Build(spark, root)
-    b.provide("priced", month_rows(priced, months))
+    b = Build(store.spark, root, inputs=inputs)
+    b.provide("priced", month_rows(store.table("shape/priced"), months))
     scope = F.col("month").isin(months)
-    flows = replace_partitions(b.money_flow, f"{out}/data_mart/money_flow", ("month",), scope)
+    flows = store.replace("data_mart/money_flow", b.money_flow, ("month",), scope)
     b.provide("money_flow", flows.where(scope))
-    replace_partitions(b.edges, f"{out}/curated/edge", ("month",), scope)
+    store.replace("curated/edge", b.edges, ("month",), scope)

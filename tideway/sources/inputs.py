@@ -90,6 +90,7 @@ class Inputs:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -98,11 +99,19 @@ class Inputs:
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Use ``df`` (same columns) in place of the stored input ``name``."""
+        self._given[name] = df
         self._frames[name] = df.select(*[f.name for f in schema_of(name).fields])
 
+    def with_tables(self, **tables: DataFrame) -> Inputs:
+        """The same inputs, with ``tables`` in place of those of their names."""
+        other = Inputs(self.spark, self.root)
+        for name, df in {**self._given, **tables}.items():
+            other.seed(name, df)
+        return other
+
     def raw(self, name: str) -> DataFrame:
         """The input as stored, with its own column order and types (for schema checks)."""
-        return self.spark.read.parquet(input_path(self.root, name))
+        return self._given[name] if name in self._given else self.spark.read.parquet(input_path(self.root, name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -31,7 +31,7 @@ from tideway.operators import pricing as prc
 from tideway.plans.build import Build
 from tideway.plans.warehouse import month_rows as _month_rows
 from tideway.sources.inputs import schema_of
-from tideway.sources.stored import replace_partitions, stored_table
+from tideway.sources.stored import Store, stored_table
 
 
 def _columns(name: str) -> list[str]:
@@ -128,7 +128,9 @@ def refresh_months(spark: SparkSession, root: str, warehouse: str, months: list)
     rows = _month_rows(priced, months)
     b = Build(spark, root)
     b.provide("priced", rows)
-    replace_partitions(b.money_flow, os.path.join(warehouse, "money_flow"), ("month",), F.col("month").isin(months))
+    store = Store(spark, warehouse)
+    store.replace("money_flow", b.money_flow, ("month",), F.col("month").isin(months))
+    store.publish()
 
 
 def price_batch(spark: SparkSession, static: Build, warehouse: str, txns: DataFrame, fees: DataFrame) -> list:
