@@ -78,7 +78,7 @@ def test_a_build_that_fails_leaves_the_last_one(spark):
 def test_each_check_notices_lost_and_doubled_rows(spark):
     root = small_world(spark)
 
-    stages = ("reasoned", "resolution", "money_flow", "edges", "nodes")
+    stages = ("reasoned", "priced", "resolution", "money_flow", "edges", "nodes")
     base = Build(spark, root, materialize=stages)
     stored = {name: getattr(base, name) for name in stages}
 
