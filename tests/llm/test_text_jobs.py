@@ -61,6 +61,27 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert tool_calls.link_tool_calls(calls.limit(0), results, schemas).count() == 0
 
 
+def test_long_chains_and_joined_branches_are_ordered(spark):
+    chain = [("c", f"k{k}", [f"k{k - 1}"] if k else []) for k in range(37)]  # made-up calls
+    joined = [("c", "both", ["k36", "k3"]), ("c", "next", ["both"]), ("c", "all", ["next", "k0", "both"]), ("c", "again", ["all", "k1"]), ("c", "lost", ["k1", "gone"]),
+              ("c", "after", ["lost"]), ("d", "k1", []), ("d", "a", ["b"]), ("d", "b", ["a"]), ("d", "in", ["a", "k1"]), ("d", "null", [None])]
+    calls = spark.createDataFrame(chain + joined, "conv_id string, call_id string, needs array<string>")
+    got = {(r.conv_id, r.call_id): r.step for r in tool_calls.steps(calls).collect()}
+    assert got == {**{("c", f"k{k}"): k for k in range(37)}, ("c", "both"): 37, ("c", "next"): 38, ("c", "all"): 39, ("c", "again"): 40, ("d", "k1"): 0}
+
+
+def test_odd_arguments_are_problems_and_not_failures(spark):
+    schemas = {"t": {"properties": {"a": {"type": ["integer", "null"]}}}}
+    texts = ['{"a":null}', '{"a":"x"}', '{"a":NaN}', r'{"b":"\ud83d"}', r'{"b":"\ud83d\ude00"}', '{"b":1e999}', "[" * 100_000, None]
+    calls = spark.createDataFrame([(1, str(k), 1, "t", t, None) for k, t in enumerate(texts)] + [(None, "x", 1, "t", "{}", None)],
+                                  "conv_id long, call_id string, turn int, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, str(k), 2, "r") for k in range(len(texts))], "conv_id long, call_id string, turn int, text string")
+    got = {int(r.call_id): r for r in tool_calls.link_tool_calls(calls, results, schemas).collect()}
+    no = "arguments are no JSON"
+    assert [got[k].problem for k in range(len(texts))] == [None, "arguments.a is no integer or null", no, None, None, no, no, no]
+    assert got[3].json.startswith(r'{"arguments":{"b":"\ud83d"}') and json.loads(got[4].json)["arguments"] == {"b": "\U0001f600"}
+
+
 def test_quality_is_learned_and_held_out_labels_are_not(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
