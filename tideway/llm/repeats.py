@@ -36,7 +36,7 @@ from tideway.session import new_run_dir
 LENGTH = 400
 GRAM = 48
 SEGMENT_BYTES = 1 << 20
-RANGE_CHARACTERS = 16 << 20
+RANGE_CHARACTERS = 4 << 20
 ARRAY_ROWS = 200
 BUCKET_ROWS = 2000
 
@@ -96,6 +96,7 @@ def anchor_states(rows: DataFrame, ranges: int, length: int) -> DataFrame:
         give_back_memory()
 
     def judged(group: pd.DataFrame) -> pd.DataFrame:
+        give_back_memory()
         group = group.sort_values("batch")
         keys = np.frombuffer(b"".join(group["keys"]), np.int64).reshape(-1, 2)
         owners, numbers = np.frombuffer(b"".join(group["owners"]), np.int64), np.frombuffer(b"".join(group["numbers"]), np.int32)
@@ -190,6 +191,7 @@ def repeated_windows(contexts: DataFrame, length: int) -> DataFrame:
 
     def scanned(group: pd.DataFrame) -> pd.DataFrame:
         """All suffix arrays of one bucket, one after the other."""
+        give_back_memory()
         group = group.sort_values(["gram", "array"])
         key = group[["gram", "array"]].to_numpy(np.int64)
         cuts = [0, *np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1, len(group)]
