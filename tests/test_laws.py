@@ -27,7 +27,7 @@ def test_every_stage_conserves_rows(spark, root):
 def test_measures_reconcile_and_graph_is_clean(spark, root):
     for r in q.measure_reconciliation(spark, root).collect():
         assert abs(r["facts"] - r["money_flow"]) <= 1e-3 and abs(r["facts"] - r["edge"]) <= 1e-3
-        assert r["ok"] == (r["unattached"] <= 1e-3)
+        assert r["ok"] and r["strict_ok"] == (abs(r["unattached"]) <= 1e-3)
     assert all(r["violations"] == 0 for r in q.graph_integrity(spark, root).collect())
     assert all(r["ok"] for r in q.drill_reconciliation(spark, root).collect())
 

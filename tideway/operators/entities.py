@@ -216,4 +216,4 @@ def checked_entity_dimension(
     cmp = expected.join(counts, "entity_kind", "full")
     bad = F.coalesce(F.col("count"), F.lit(0)) != F.coalesce(F.col("expected"), F.lit(0))
     guard = fail_when(cmp, bad, F.concat(F.lit("entity rows differ from source rows for kind "), F.col("entity_kind")))
-    return entities.join(guard.select("entity_kind"), "entity_kind", "left_semi")
+    return entities.join(F.broadcast(guard.select("entity_kind")), "entity_kind", "left_semi")  # three kinds
