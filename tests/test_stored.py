@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tables import txn, write_inputs
+from tables import point, small_world, txn, write_inputs
+from tideway.plans.build import Build
 from tideway.session import new_run_dir
 from tideway.sources.inputs import Inputs
 from tideway.sources.stored import MissingTable, Store
@@ -71,3 +72,12 @@ def test_rows_that_land_weeks_late_are_stored_and_replays_are_not(spark):
         start_ingest(spark, source, store, f"{store}-checkpoint").awaitTermination()
     rows = spark.read.parquet(f"{store}/transactions").collect()
     assert {(r.transaction_id, r.landed_at) for r in rows} == {("new", early), ("late", late)}
+
+
+def test_written_rate_stages_do_not_read_the_points_again(spark):
+    root = small_world(spark, rate_points=[{"currency": "EUR", "feed_id": 1, "ordinal": n, "point": point(n, n * 100, n * 100 + 100, 0.8)} for n in range(5)])
+    stages = ("rate_successors", "rate_spans", "last_points")
+    plain, written = Build(spark, root), Build(spark, root, materialize=stages)
+    for name in stages:
+        assert not any("rate_points" in file for file in getattr(written, name).inputFiles()), name
+        assert sorted(getattr(written, name).collect()) == sorted(getattr(plain, name).collect()), name

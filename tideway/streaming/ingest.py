@@ -20,6 +20,7 @@ twice and never adds deltas.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from tideway.operators import facts as fct
 from tideway.operators import pricing as prc
 from tideway.plans.build import Build
 from tideway.plans.warehouse import month_rows as _month_rows
+from tideway.session import new_run_dir
 from tideway.sources.inputs import schema_of
 from tideway.sources.stored import Store, stored_table
 
@@ -64,14 +66,21 @@ def read_arrivals(spark: SparkSession, source: str, files_per_batch: int = 1) ->
             .option("latestFirst", "false").parquet(source))
 
 
+def _not_stored(df: DataFrame, keys: list[str], *paths: str) -> DataFrame:
+    """Rows whose keys none of the tables at ``paths`` holds yet.
+
+    The stored keys are first reduced to those of ``df``, so that a small batch is sent to the
+    stored rows and these are not shuffled to meet it.
+    """
+    stored = [t.select(*keys) for t in (stored_table(df.sparkSession, p) for p in paths) if t is not None]
+    if not stored:
+        return df
+    return df.join(reduce(DataFrame.unionByName, stored).join(df.select(*keys), keys, "left_semi"), keys, "left_anti")
+
+
 def _append_new(df: DataFrame, path: str, keys: list[str], partition_by: tuple[str, ...] = ()) -> None:
     """Append rows whose keys the table at ``path`` does not hold yet."""
-    stored = stored_table(df.sparkSession, path)
-    new = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _not_stored(df, keys, path).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def batch_facts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,10 +112,7 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
                  files_per_batch: int = 1) -> StreamingQuery:
     """Run the replay-free ingest over every arrival file present now (available-now trigger)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        txns, fees = batch_facts(batch)
-        store_facts(txns, fees, store)
-        batch.unpersist()
+        store_facts(*batch_facts(batch), store)
 
     return (
         read_arrivals(spark, source, files_per_batch).writeStream.foreachBatch(handle)
@@ -136,19 +142,18 @@ def refresh_months(spark: SparkSession, root: str, warehouse: str, months: list)
 def price_batch(spark: SparkSession, static: Build, warehouse: str, txns: DataFrame, fees: DataFrame) -> list:
     """Price the batch's facts not priced before; store them; return the months they touch.
 
-    ``static`` holds the rate side (decoded points, spans, coverage), built once per run.
+    ``static`` holds the rate side (spans, last points, coverage), written once per run. The priced
+    batch is written before it is split: a cached one would be computed anew as soon as one of the
+    tables that it was compared with changes.
     """
-    b = static
-    batch_facts_all = fct.facts(txns, fees)
-    new = batch_facts_all
-    for p in ("priced", "quarantine"):
-        stored = stored_table(spark, os.path.join(warehouse, p))
-        if stored is not None:
-            new = new.join(stored.select(*PRICED_KEYS), PRICED_KEYS, "left_anti")
-    reasoned = prc.fx_reason(b.match(new), b.feed_summary).persist()
-    _append_new(prc.priced(reasoned), os.path.join(warehouse, "priced"), PRICED_KEYS, ("stream", "month"))
-    _append_new(prc.quarantined(reasoned), os.path.join(warehouse, "quarantine"), PRICED_KEYS, ("stream",))
-    reasoned.unpersist()
+    tables = [os.path.join(warehouse, p) for p in ("priced", "quarantine")]
+    new = _not_stored(fct.facts(txns, fees), PRICED_KEYS, *tables).persist()
+    batch = new_run_dir(spark, "priced-batch")
+    prc.fx_reason(static.match(new), static.feed_summary).write.parquet(batch)
+    new.unpersist()
+    reasoned = spark.read.parquet(batch)
+    prc.priced(reasoned).write.mode("append").partitionBy("stream", "month").parquet(tables[0])
+    prc.quarantined(reasoned).write.mode("append").partitionBy("stream").parquet(tables[1])
     txn_months = txns.where(F.col("month").isNotNull()).select("month")
     priced_now = stored_table(spark, os.path.join(warehouse, "priced"))
     if priced_now is None:
@@ -163,15 +168,15 @@ def price_batch(spark: SparkSession, static: Build, warehouse: str, txns: DataFr
 def start_money_flow(spark: SparkSession, root: str, source: str, warehouse: str, checkpoint: str,
                      files_per_batch: int = 1) -> StreamingQuery:
     """Keep ``warehouse/money_flow`` current from the arrival stream (rates and entities static)."""
-    static = Build(spark, root)
+    static = Build(spark, root, materialize=("rate_successors", "rate_spans", "last_points"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        txns, fees = batch_facts(batch)
+        txns, fees = (facts.persist() for facts in batch_facts(batch))
         months = price_batch(spark, static, warehouse, txns, fees)
         store_facts(txns, fees, os.path.join(warehouse, "facts"))
         refresh_months(spark, root, warehouse, months)
-        batch.unpersist()
+        txns.unpersist()
+        fees.unpersist()
 
     return (
         read_arrivals(spark, source, files_per_batch).writeStream.foreachBatch(handle)
