@@ -121,6 +121,11 @@ class WordBPE(dict):
                     heappush(queue, new << 32 | h)
         return array("i", [s for s in symbols if s is not None]).tobytes()
 
+    def normalised(self, text: str) -> str:
+        """A text without added tokens as the vocabulary reads it."""
+        # Letters are lowered one by one, so a capital sigma never becomes a final one.
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
     def encode(self, text: str) -> array:
         """Ids of a whole text; the added tokens' own strings in it become their ids."""
         ids = array("i")
@@ -128,8 +133,7 @@ class WordBPE(dict):
             if k % 2:
                 ids.append(self.added[part])
             elif part:
-                # Letters are lowered one by one, so a capital sigma never becomes a final one.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                plain = self.normalised(part)
                 pieces = SPACES.split(plain) if CONTROLS.search(plain) else plain.split()
                 ids.frombytes(b"".join(map(self.__getitem__, pieces)))
         return ids

@@ -17,7 +17,6 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +26,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
+from tideway.llm.batch_bpe import BatchBPE
 from tideway.llm.batches import give_back_memory
-from tideway.llm.bpe import WordBPE, byte_letters, share_tokenizer
+from tideway.llm.bpe import share_tokenizer
 from tideway.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -43,25 +42,10 @@ PIECES = T.ArrayType(T.StructType([T.StructField("piece", T.IntegerType()), T.St
 ARROW_PIECES = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
-class FastWordBPE(WordBPE):
-    """The same ids, with the merges of new words left to the tokenizers library."""
-
-    def __init__(self, description: str):
-        super().__init__(description)
-        self.ranks, self.joined = {}, []  # the library has its own
-        self.model = Tokenizer.from_str(description).model
-        self.letters = dict(enumerate(byte_letters()))
-
-    def merge(self, word: str) -> bytes:
-        if not (word.isascii() and word.isalpha()):  # other bytes have letters that stand for them
-            word = word.encode().decode("latin-1").translate(self.letters)
-        return array("i", [t.id for t in self.model.tokenize(word)]).tobytes()
-
-
 @functools.lru_cache(maxsize=4)
-def load(description: str) -> FastWordBPE:
+def load(description: str) -> BatchBPE:
     """The tokenizer of a description, built once in each Python process."""
-    tokenizer = FastWordBPE(description)
+    tokenizer = BatchBPE(description)
     give_back_memory()
     return tokenizer
 
@@ -73,10 +57,8 @@ def token_pieces(text: Column, tokenizer: Broadcast, capacity: int = SEQUENCE_TO
     def pieces_of(texts: pa.Array) -> pa.Array:
         bpe = load(tokenizer.value)
         rows, ends = [], [0]
-        for text in texts:
-            ids = bpe.encode(text.as_py() or "")
-            ids.append(END_TOKEN)
-            data = np.frombuffer(ids, np.int32).astype("<u4")
+        for ids in bpe.encode_all([text.as_py() or "" for text in texts]):
+            data = np.append(ids, np.int32(END_TOKEN)).astype("<u4")
             rows += [(k, at, len(part := data[at: at + capacity]), zlib.crc32(part.tobytes()))
                      for k, at in enumerate(range(0, len(data), capacity))]
             ends.append(len(rows))
