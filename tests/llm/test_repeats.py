@@ -55,6 +55,29 @@ def test_bytes_removed_equal_a_plain_count(spark, monkeypatch, array_rows):
     assert repeats.without_repeats(docs.limit(0), LENGTH).count() == 0
 
 
+def test_windows_of_many_texts_come_as_runs():
+    """One row for each stretch that repeats, however many windows and texts share it."""
+    rng = random.Random(3)
+    passage = bytes(rng.choices(range(97, 123), k=300))
+    texts = [bytes([128 + k]) + passage + bytes([128 + k]) for k in range(120)]
+    assert [*repeats.equal_windows(texts, LENGTH)] == [(k, 1, 202) for k in range(120)]
+    assert [*repeats.equal_windows([passage, passage[::-1]], LENGTH)] == []
+
+
+def test_equal_windows_at_a_crowded_anchor_meet():
+    """Every window is dealt once, and equal ones have the same core whatever stands around them."""
+    rng = random.Random(3)
+    passage = bytes(rng.choices(range(97, 123), k=LENGTH + 20))
+    cores = []
+    for before in (b"", b"some words before"):
+        text, at = before + passage + before, len(before)
+        parts = [*repeats.core_contexts(text, 0, len(text) - LENGTH + 1, at + 40, LENGTH)]
+        dealt = {w - at: core for a, b, core in parts for w in range(a, b)}
+        assert sum(b - a for a, b, _ in parts) == len(dealt)
+        cores.append([dealt[w] for w in range(21)])
+    assert cores[0] == cores[1]
+
+
 def test_repeats_are_maximal_and_list_all_occurrences():
     rng = random.Random(9)
     for _ in range(200):
