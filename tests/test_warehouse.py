@@ -75,6 +75,25 @@ def test_a_build_that_fails_leaves_the_last_one(spark):
     assert {name: table_rows(spark, out, name) for name in LAYERS} == before
 
 
+def test_pricing_reads_the_facts_once(spark):
+    plan = Build(spark, small_world(spark)).reasoned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [fee_id") == 1
+
+
+def test_a_repair_prices_its_month_once_for_all_tables(spark, monkeypatch):
+    root, out = small_world(spark), tempfile.mkdtemp(prefix="tideway-warehouse-")
+    build_warehouse(spark, root, out)
+    read, replace = {}, Store.replace
+
+    def watched(store, name, df, *rest):
+        read[name] = [f for f in df.inputFiles() if "rate_" in f]
+        return replace(store, name, df, *rest)
+
+    monkeypatch.setattr(Store, "replace", watched)
+    assert repair_month(spark, root, out, "2025-08").count() == 2
+    assert len(read) == 6 and not any(read.values())
+
+
 def test_each_check_notices_lost_and_doubled_rows(spark):
     root = small_world(spark)
 
